@@ -19,7 +19,7 @@ from stationcast.operators.merge import (
     with_file_rank,
 )
 from stationcast.operators.metrics import approx_quantiles
-from stationcast.plans.observations import observations
+from stationcast.plans.observations import INGESTED_OBSERVATIONS_SQL, observations
 from stationcast.tables import output_path, read_table
 
 
@@ -95,3 +95,42 @@ def approx_temperature_quantiles_by_station(spark: SparkSession, base_dir: str)
     return approx_quantiles(
         current(spark, base_dir), "temperature", (0.05, 0.5, 0.95), by=("station_code",), names=("p05", "p50", "p95")
     )
+
+
+# Reference SQL (DuckDB dialect) for the current-observation jobs.
+CURRENT_OBSERVATIONS_SQL = f"""
+SELECT station_code, obs_time, temperature, precipitation, pressure, humidity, hour, month, file_path, line_no
+FROM (
+  SELECT o.*, row_number() OVER (
+           PARTITION BY o.station_code, o.obs_time
+           ORDER BY f.first_received IS NULL, f.first_received DESC, o.file_path DESC, o.line_no) AS rn
+  FROM ({INGESTED_OBSERVATIONS_SQL}) o
+  LEFT JOIN (SELECT file_path, min(received_at) AS first_received FROM file_deliveries GROUP BY 1) f
+    ON f.file_path = o.file_path)
+WHERE rn = 1
+"""
+
+STATION_MONTH_COVERAGE_SQL = f"""
+SELECT station_code, year, month, hours, hours_in_month, hours / hours_in_month AS coverage
+FROM (
+  SELECT station_code, CAST(year(obs_time) AS INTEGER) AS year, CAST(month(obs_time) AS INTEGER) AS month,
+         count(*) AS hours,
+         CAST(24 * day(last_day(make_date(year(obs_time), month(obs_time), 1))) AS INTEGER) AS hours_in_month
+  FROM ({CURRENT_OBSERVATIONS_SQL}) GROUP BY ALL)
+"""
+
+MISSING_STATION_HOURS_SQL = f"""
+WITH cur AS ({CURRENT_OBSERVATIONS_SQL}),
+months AS (SELECT DISTINCT station_code, date_trunc('month', obs_time) AS m FROM cur),
+hours AS (
+  SELECT station_code, unnest(generate_series(m, m + INTERVAL 1 MONTH - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS obs_time
+  FROM months)
+SELECT h.station_code, h.obs_time FROM hours h
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.station_code = h.station_code AND c.obs_time = h.obs_time)
+"""
+
+TEMPERATURE_BY_HOUR_MONTH_SQL = f"""
+SELECT hour, month, count(*) AS n, avg(temperature) AS mean_temperature,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM ({CURRENT_OBSERVATIONS_SQL}) GROUP BY hour, month
+"""

@@ -92,3 +92,61 @@ def approx_request_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFram
         F.count(F.lit(1)).alias("n"), F.percentile_approx("lag", [0.5, 0.99], QUANTILE_ACCURACY).alias("_q")
     )
     return out.select("channel", "n", F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p99_seconds"))
+
+
+# Reference SQL (DuckDB dialect) for the request jobs.
+DISTINCT_REQUESTS_SQL = """
+SELECT request_id, requested_at, received_at, station_code, channel, precipitation, pressure, humidity, hour, month
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM condition_requests) WHERE rn = 1
+"""
+
+_NORMALISED_CODE_SQL = "nullif(upper(trim(station_code, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))), '')"
+
+FILLED_REQUESTS_SQL = f"""
+SELECT request_id,
+       CASE WHEN precipitation IS NULL OR isnan(precipitation) THEN 0.0 ELSE precipitation END AS precipitation,
+       CASE WHEN pressure IS NULL OR isnan(pressure) THEN 1013.0 ELSE pressure END AS pressure,
+       CASE WHEN humidity IS NULL OR isnan(humidity) THEN 50.0 ELSE humidity END AS humidity,
+       CAST(trunc(CASE WHEN hour IS NULL OR isnan(hour) THEN 12 ELSE hour END) AS INTEGER) AS hour,
+       CAST(trunc(CASE WHEN month IS NULL OR isnan(month) THEN 6 ELSE month END) AS INTEGER) AS month
+FROM ({DISTINCT_REQUESTS_SQL})
+"""
+
+SERVED_LINEAR_BASELINE_SQL = f"""
+SELECT request_id,
+       CASE WHEN NOT (precipitation IS NULL OR isnan(precipitation) OR pressure IS NULL OR isnan(pressure)
+                      OR humidity IS NULL OR isnan(humidity))
+            THEN CAST(printf('%.2f', 25.0 + precipitation * 0.1 + (pressure - 1013) * 0.01 + (humidity - 50) * 0.05)
+                      AS DOUBLE) END AS served
+FROM ({DISTINCT_REQUESTS_SQL})
+"""
+
+SERVED_RAIN_BASELINE_SQL = f"""
+SELECT request_id,
+       CASE WHEN NOT (precipitation IS NULL OR isnan(precipitation))
+            THEN CAST(printf('%.2f', 25.0 + precipitation * 0.1) AS DOUBLE) END AS served
+FROM ({DISTINCT_REQUESTS_SQL})
+"""
+
+REQUEST_COUNTS_BY_STATION_DAY_SQL = f"""
+SELECT {_NORMALISED_CODE_SQL} AS station_code, CAST(requested_at AS DATE) AS day, count(*) AS requests
+FROM ({DISTINCT_REQUESTS_SQL}) GROUP BY ALL
+"""
+
+REQUEST_COUNTS_BY_STATE_SQL = f"""
+SELECT s.state, count(*) AS requests, count(DISTINCT CASE WHEN s.state IS NOT NULL THEN s.station_code END) AS stations_seen
+FROM (SELECT {_NORMALISED_CODE_SQL} AS code FROM ({DISTINCT_REQUESTS_SQL})) r
+LEFT JOIN stations s ON s.station_code = r.code
+GROUP BY s.state
+"""
+
+REQUEST_QUALITY_REPORT_SQL = f"""
+WITH r AS ({DISTINCT_REQUESTS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, count(*) FILTER (WHERE {f} IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan({f})) AS n_nan,
+       count(*) FILTER (WHERE NOT isnan({f}) AND ({f} < {lo} OR {f} > {hi})) AS n_out_of_range,
+       {f"count(*) FILTER (WHERE NOT isnan({f}) AND {f} <> floor({f}))" if f in ("hour", "month") else "CAST(NULL AS BIGINT)"} AS n_not_whole
+FROM r"""
+    for f, (lo, hi) in req.FORM_RANGES.items()
+)
