@@ -52,3 +52,20 @@ def hours_in_month(year: Column, month: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with microsecond fractions (wall-clock, no zone shifts)."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_time_as_instant(ts_ntz: Column) -> Column:
+    """The UTC instant of a UTC wall time, exactly and under any session zone.
+
+    Structured Streaming's event-time operators need ``TIMESTAMP``; a plain
+    cast would read the wall time in the session zone instead of UTC.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts_ntz))
+
+
+def instant_as_wall_time(ts: Column) -> Column:
+    """The UTC wall time (``TIMESTAMP_NTZ``) of an instant, under any session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))

@@ -61,51 +61,72 @@ def current_observations(observations: DataFrame, file_deliveries: DataFrame) ->
     return pick_current(ranked).select(*CURRENT_COLUMNS)
 
 
-def merge_into(existing: DataFrame | None, new_ranked: DataFrame) -> DataFrame:
-    """Merge ranked candidates into an existing current table (which keeps ``first_received``)."""
-    candidates = new_ranked if existing is None else existing.unionByName(new_ranked)
-    return pick_current(candidates)
-
-
 class CurrentTable:
-    """A written current-observation table, replaced by numbered versions.
-
-    Each merge writes the next version folder ``vNNNNNN``; a version counts
-    once Spark has committed it (its ``_SUCCESS`` file exists), so a reader
-    never sees a half-written table and a stopped merge leaves the previous
-    version current.  Nothing is deleted; older versions stay readable.
+    """The written current-observation table, kept as append-only layers.
+
+    A merge appends one layer holding only the new candidate rows (with
+    their file's ``first_received``), so a micro-batch costs what it adds,
+    not the size of the table.  Reading picks the best row per station and
+    hour over the layers since the latest base; ``compact`` writes that pick
+    as a new base layer.  A layer counts once Spark has committed it
+    (``_SUCCESS``), so a stopped write is ignored, and nothing is deleted.
+    Because the pick is a maximum over a total order, appending the same
+    rows again, or in another order, reads back the same table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self, committed: bool) -> list[int]:
+    def _fs_glob(self, pattern: str):
         sc = self.spark.sparkContext
-        jvm = sc._jvm
-        glob = f"{self.path}/v*/_SUCCESS" if committed else f"{self.path}/v*"
-        pattern = jvm.org.apache.hadoop.fs.Path(glob)
-        fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
-        found = fs.globStatus(pattern) or []
-        dirs = [st.getPath().getParent() if committed else st.getPath() for st in found]
-        return sorted(int(d.getName()[1:]) for d in dirs if d.getName()[1:].isdigit())
-
-    def latest_version(self) -> int | None:
-        versions = self._versions(committed=True)
-        return versions[-1] if versions else None
-
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v{v:06d}"
+        p = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+        return fs, fs.globStatus(p) or []
+
+    def _layer_numbers(self, marker: str | None) -> list[int]:
+        _, found = self._fs_glob(f"layer=*/{marker}" if marker else "layer=*")
+        dirs = [st.getPath().getParent() if marker else st.getPath() for st in found]
+        return sorted(int(d.getName().split("=", 1)[1]) for d in dirs)
+
+    def _layer_path(self, n: int) -> str:
+        return f"{self.path}/layer={n:06d}"
+
+    def _write_layer(self, rows: DataFrame) -> int:
+        # A stopped write may have left an uncommitted folder; never reuse its number.
+        n = max(self._layer_numbers(None), default=0) + 1
+        rows.select(*CURRENT_COLUMNS, "first_received").write.mode("errorifexists").parquet(self._layer_path(n))
+        return n
+
+    def candidates(self) -> DataFrame | None:
+        committed = self._layer_numbers("_SUCCESS")
+        if not committed:
+            return None
+        bases = self._layer_numbers("_BASE")
+        start = bases[-1] if bases else committed[0]
+        paths = [self._layer_path(n) for n in committed if n >= start]
+        return self.spark.read.parquet(*paths)
 
     def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(self._version_path(v))
-
-    def merge(self, new_ranked: DataFrame) -> DataFrame:
-        """Merge ranked candidate rows and commit the result as the next version."""
-        v = self.latest_version()
-        existing = None if v is None else self.spark.read.parquet(self._version_path(v))
-        # A stopped merge may have left an uncommitted folder; never reuse its number.
-        nxt = max(self._versions(committed=False), default=0) + 1
-        merge_into(existing, new_ranked).write.mode("errorifexists").parquet(self._version_path(nxt))
-        return self.spark.read.parquet(self._version_path(nxt))
+        cand = self.candidates()
+        return None if cand is None else pick_current(cand).select(*CURRENT_COLUMNS)
+
+    def append(self, ranked: DataFrame) -> None:
+        """Add candidate rows (observations with ``first_received``) as a new layer."""
+        self._write_layer(ranked)
+
+    def compact(self) -> None:
+        """Write the current pick as a new base layer; later reads start from it."""
+        cand = self.candidates()
+        if cand is None:
+            return
+        n = self._write_layer(pick_current(cand))
+        fs, _ = self._fs_glob("")
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._layer_path(n)}/_BASE")
+        fs.create(marker, True).close()
+
+    def merge(self, ranked: DataFrame) -> DataFrame:
+        """Append candidates, fold everything into a new base and return the table."""
+        self.append(ranked)
+        self.compact()
+        return self.read()

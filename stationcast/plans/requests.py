@@ -150,3 +150,12 @@ WITH r AS ({DISTINCT_REQUESTS_SQL})
 FROM r"""
     for f, (lo, hi) in req.FORM_RANGES.items()
 )
+
+
+def request_counts_by_station_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct requests per normalised station code and hour of the request (batch form of the stream)."""
+    r = dedupe_requests(spark, base_dir)
+    return r.groupBy(
+        req.normalise_station_code(F.col("station_code")).alias("station_code"),
+        F.date_trunc("hour", "requested_at").alias("window_start"),
+    ).agg(F.count(F.lit(1)).alias("requests"))
