@@ -50,8 +50,13 @@ def hours_in_month(year: Column, month: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds with microsecond fractions (wall-clock, no zone shifts)."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+    """``later - earlier`` for two UTC wall times, in seconds with microsecond fractions.
+
+    Both sides go through ``wall_time_as_instant``, so the session zone and
+    its daylight-saving gaps never shift the result.
+    """
+    micros = F.unix_micros(wall_time_as_instant(later)) - F.unix_micros(wall_time_as_instant(earlier))
+    return micros / F.lit(1e6)
 
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -63,7 +68,15 @@ def wall_time_as_instant(ts_ntz: Column) -> Column:
     Structured Streaming's event-time operators need ``TIMESTAMP``; a plain
     cast would read the wall time in the session zone instead of UTC.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts_ntz))
+    return F.make_timestamp_ltz(
+        F.year(ts_ntz),
+        F.month(ts_ntz),
+        F.dayofmonth(ts_ntz),
+        F.hour(ts_ntz),
+        F.minute(ts_ntz),
+        F.extract(F.lit("SECOND"), ts_ntz),
+        F.lit("UTC"),
+    )
 
 
 def instant_as_wall_time(ts: Column) -> Column:

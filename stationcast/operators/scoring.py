@@ -45,5 +45,12 @@ def served_rain_baseline(precipitation: Column) -> Column:
 
 
 def truncate_toward_zero(value: Column) -> Column:
-    """Drop the fraction (12.9 gives 12, -0.5 gives 0) keeping a double; NaN and null pass through."""
-    return F.when(value >= 0, F.floor(value)).when(value < 0, F.ceil(value)).otherwise(value).cast("double")
+    """Drop the fraction (12.9 gives 12, -0.5 gives 0) keeping a double.
+
+    The remainder ``value % 1.0`` is exact in floating point and keeps the
+    sign of ``value``, so the subtraction is exact too.  NaN, infinities and
+    null (whose remainder is NaN or null) pass through unchanged.
+    """
+    v = value.cast("double")
+    r = v % F.lit(1.0)
+    return F.when(F.isnan(r), v).otherwise(v - r)
