@@ -17,9 +17,11 @@ from stationcast.sources.exports import (
     MEASUREMENTS,
     OBSERVATION_COLUMNS,
     file_headers,
+    header_stats,
     parsed_data_lines,
-    require_complete_headers,
+    raise_for_bad_headers,
 )
+from stationcast.tables import work_root
 
 # Values the lenient conversion puts in place of a missing reading.
 OBSERVATION_DEFAULTS = {
@@ -43,11 +45,20 @@ def parse_exports(
 
     With ``check_headers`` a file whose header lacks a required name stops
     the job with an error naming it, before any line is parsed.
+
+    The per-file header table is computed once and checkpointed to the
+    shared checkpoint folder (one small row per file), so the header check,
+    the broadcast decision and the join all reuse it instead of reading the
+    line table again.
     """
-    headers = file_headers(export_lines)
-    if check_headers:
-        require_complete_headers(headers)
-    return parsed_data_lines(export_lines, headers, max_broadcast_files)
+    work_root(export_lines.sparkSession)
+    headers = file_headers(export_lines).checkpoint(eager=True)
+    files, bad = header_stats(headers)
+    if check_headers and bad:
+        raise_for_bad_headers(headers)
+    return parsed_data_lines(
+        export_lines, headers, max_broadcast_files, broadcast_headers=files <= max_broadcast_files
+    )
 
 
 def observations_from(parsed: DataFrame) -> DataFrame:

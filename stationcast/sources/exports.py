@@ -79,6 +79,20 @@ def base_of_correction(path: Column) -> Column:
     return F.regexp_replace(path, r"_r1\.csv$", ".csv")
 
 
+def spread_for_parsing(lines: DataFrame, keys: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
+    """Hash-spread rows over the cluster when the scan gives fewer splits than cores.
+
+    Parsing is CPU-bound; a table stored as one large row group would
+    otherwise be parsed by a single task.  A scan that already has at least
+    one split per core (any table of real size) is left as it is, so no
+    shuffle is added at scale.
+    """
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= parallelism:
+        return lines
+    return lines.repartition(parallelism, *keys)
+
+
 def decoded_lines(export_lines: DataFrame) -> DataFrame:
     """``file_path, line_no, text`` with the bytes decoded and one trailing CR dropped."""
     return export_lines.select("file_path", "line_no", decode_line(F.col("raw")).alias("text"))
@@ -115,18 +129,26 @@ def file_headers(export_lines: DataFrame) -> DataFrame:
     )
 
 
-def require_complete_headers(headers: DataFrame, sample: int = 20) -> None:
-    """Raise naming the files whose header lacks a required name."""
+def header_stats(headers: DataFrame) -> tuple[int, int]:
+    """``(files, files with an unusable header)`` in one small aggregation."""
+    row = headers.agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(~F.col("header_ok"), 1)).alias("bad")
+    ).first()
+    return int(row["files"]), int(row["bad"])
+
+
+def raise_for_bad_headers(headers: DataFrame, sample: int = 20) -> None:
+    """Raise naming (up to ``sample`` of) the files whose header lacks a required name."""
     bad = headers.filter(~F.col("header_ok")).select("file_path", "missing_headers").limit(sample).collect()
-    if bad:
-        detail = "; ".join(f"{r.file_path} lacks {', '.join(r.missing_headers)}" for r in bad)
-        raise ValueError(f"export files with unusable headers: {detail}")
+    detail = "; ".join(f"{r.file_path} lacks {', '.join(r.missing_headers)}" for r in bad)
+    raise ValueError(f"export files with unusable headers: {detail}")
 
 
 def parsed_data_lines(
     export_lines: DataFrame,
     headers: DataFrame | None = None,
     max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_headers: bool | None = None,
 ) -> DataFrame:
     """Every data line with its fields bound by header name and parsed.
 
@@ -134,19 +156,23 @@ def parsed_data_lines(
     observation columns plus ``text`` (the decoded line), ``reason`` (null
     for a usable observation, else ``bad_time``, ``missing_value`` or
     ``bad_number``) and, per measurement, ``missing_<m>`` and ``bad_<m>``
-    flags.  A file without a header line binds no fields.
+    flags.  A file without a header line binds no fields.  The per-file
+    header positions are broadcast when ``broadcast_headers`` says so (or,
+    when it is None, when a count proves them small); otherwise the join
+    shuffles.
     """
     if headers is None:
         headers = file_headers(export_lines)
     positions = headers.select(
         "file_path", "pos_date", "pos_time", *[f"pos_{m}" for m in MEASUREMENTS]
     )
-    lines = decoded_lines(export_lines.filter(F.col("line_no") >= FIRST_DATA_LINE)).filter(
-        ~is_blank(F.col("text"))
-    )
-    bound = join_dimension(lines, positions, "file_path", "left", max_broadcast_files).withColumn(
-        "fields", split_fields(F.col("text"))
-    )
+    data = spread_for_parsing(export_lines.filter(F.col("line_no") >= FIRST_DATA_LINE))
+    lines = decoded_lines(data).filter(~is_blank(F.col("text")))
+    if broadcast_headers is None:
+        joined = join_dimension(lines, positions, "file_path", "left", max_broadcast_files)
+    else:
+        joined = lines.join(F.broadcast(positions) if broadcast_headers else positions, "file_path", "left")
+    bound = joined.withColumn("fields", split_fields(F.col("text")))
     fields = F.col("fields")
     raw = {m: field_at(fields, F.col(f"pos_{m}")) for m in MEASUREMENTS}
     parsed = bound.select(
