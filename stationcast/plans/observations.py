@@ -117,6 +117,31 @@ def sentinel_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return stacked.filter(F.col("n") > 0)
 
 
+REJECT_REASONS = ("bad_time", "missing_value", "bad_number")
+
+
+def reject_reasons_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected data lines per station and reason, with their share of the station's data lines.
+
+    Shows which stations' loggers lose readings and how, to steer fixes at
+    the source.  One partial aggregation per station, then a small unpivot;
+    only reasons that occur appear.
+    """
+    parsed = parse_exports(export_lines(spark, base_dir))
+    per_station = parsed.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],
+    )
+    stacked = per_station.select(
+        "station_code",
+        "data_lines",
+        F.inline(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("lines")) for r in REJECT_REASONS])),
+    )
+    return stacked.filter(F.col("lines") > 0).select(
+        "station_code", "reason", "lines", (F.col("lines") / F.col("data_lines")).alias("share")
+    )
+
+
 def linear_baseline_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every observation with the fixed linear formula; residual is actual minus predicted."""
     obs = observations(spark, base_dir)
@@ -349,3 +374,11 @@ FROM (SELECT range AS bin FROM range({bins})) s CROSS JOIN b LEFT JOIN c ON c.bi
 
 
 BASELINE_RESIDUAL_HISTOGRAM_SQL = histogram_sql(LINEAR_BASELINE_RESIDUALS_SQL, "residual")
+
+REJECT_REASONS_BY_STATION_SQL = f"""
+SELECT station_code, reason, lines, lines / data_lines AS share FROM (
+  SELECT split_part(file_path, '/', 2) AS station_code, reason, count(*) AS lines,
+         sum(count(*)) OVER (PARTITION BY split_part(file_path, '/', 2)) AS data_lines
+  FROM ({PARSED_EXPORT_LINES_SQL}) GROUP BY 1, 2)
+WHERE reason IS NOT NULL
+"""

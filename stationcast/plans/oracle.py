@@ -19,6 +19,7 @@ def reference_sql() -> dict[str, str]:
         "observation_label_range": observations.OBSERVATION_LABEL_RANGE_SQL,
         "fill_observation_defaults": observations.LENIENT_OBSERVATIONS_SQL,
         "sentinel_readings": observations.SENTINEL_READINGS_SQL,
+        "reject_reasons_by_station": observations.REJECT_REASONS_BY_STATION_SQL,
         "linear_baseline_residuals": observations.LINEAR_BASELINE_RESIDUALS_SQL,
         "baseline_error_metrics": observations.BASELINE_ERROR_METRICS_SQL,
         "baseline_error_by_station": observations.BASELINE_ERROR_BY_STATION_SQL,
@@ -36,6 +37,7 @@ def reference_sql() -> dict[str, str]:
         "serve_baseline_predictions": requests.SERVED_LINEAR_BASELINE_SQL,
         "rain_baseline_requests": requests.SERVED_RAIN_BASELINE_SQL,
         "request_counts_by_station_day": requests.REQUEST_COUNTS_BY_STATION_DAY_SQL,
+        "request_counts_by_station_hour": requests.REQUEST_COUNTS_BY_STATION_HOUR_SQL,
         "request_counts_by_state": requests.REQUEST_COUNTS_BY_STATE_SQL,
         "request_quality_report": requests.REQUEST_QUALITY_REPORT_SQL,
     }

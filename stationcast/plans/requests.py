@@ -159,3 +159,8 @@ def request_counts_by_station_hour(spark: SparkSession, base_dir: str) -> DataFr
         req.normalise_station_code(F.col("station_code")).alias("station_code"),
         F.date_trunc("hour", "requested_at").alias("window_start"),
     ).agg(F.count(F.lit(1)).alias("requests"))
+
+REQUEST_COUNTS_BY_STATION_HOUR_SQL = f"""
+SELECT {_NORMALISED_CODE_SQL} AS station_code, date_trunc('hour', requested_at) AS window_start, count(*) AS requests
+FROM ({DISTINCT_REQUESTS_SQL}) GROUP BY ALL
+"""
