@@ -41,7 +41,16 @@ def parse_exports(
     check_headers: bool = True,
     max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """All data lines, parsed, with a ``reason`` that is null for good observations.
+    """All data lines, parsed; see ``parse_exports_with_headers``."""
+    return parse_exports_with_headers(export_lines, check_headers, max_broadcast_files)[0]
+
+
+def parse_exports_with_headers(
+    export_lines: DataFrame,
+    check_headers: bool = True,
+    max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """All data lines parsed (``reason`` null for good observations), and the header table.
 
     With ``check_headers`` a file whose header lacks a required name stops
     the job with an error naming it, before any line is parsed.
@@ -56,9 +65,10 @@ def parse_exports(
     files, bad = header_stats(headers)
     if check_headers and bad:
         raise_for_bad_headers(headers)
-    return parsed_data_lines(
+    parsed = parsed_data_lines(
         export_lines, headers, max_broadcast_files, broadcast_headers=files <= max_broadcast_files
     )
+    return parsed, headers
 
 
 def observations_from(parsed: DataFrame) -> DataFrame:

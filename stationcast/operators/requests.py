@@ -48,8 +48,13 @@ def normalise_station_code(code: Column) -> Column:
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; repeated rows are identical, so any copy serves."""
-    return requests.dropDuplicates(["request_id"]).select(*REQUEST_COLUMNS)
+    """One row per ``request_id``; repeated rows are identical, so any copy serves.
+
+    Because repeats are whole-row copies, a row-level ``distinct`` collapses
+    them: it plans as a hash aggregation keyed on the row, with repeats
+    combined inside each task before the shuffle, and needs no sort.
+    """
+    return requests.select(*REQUEST_COLUMNS).distinct()
 
 
 def fill_request_defaults(requests: DataFrame) -> DataFrame:

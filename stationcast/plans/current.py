@@ -61,23 +61,24 @@ def station_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def missing_station_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every whole hour missing from a station's record in a month it reported.
 
-    Each reported station-month expands to its hours (at most 744), which
-    are anti-joined with the current table on the same key it is already
-    partitioned by.
+    One aggregation per station-month collects the hour offsets present (at
+    most 744, so no group grows with the data); the missing offsets are the
+    month's range minus that set, exploded back into timestamps.
     """
-    cur = current(spark, base_dir).select("station_code", "obs_time")
-    months = cur.select("station_code", F.date_trunc("month", "obs_time").alias("month_start")).distinct()
-    hours = months.select(
+    cur = current(spark, base_dir)
+    month_start = F.date_trunc("month", "obs_time").cast("timestamp_ntz")
+    offset = (
+        (F.dayofmonth("obs_time") - 1) * F.lit(24) + F.hour("obs_time")
+    )
+    months = cur.groupBy("station_code", month_start.alias("month_start")).agg(
+        F.collect_set(offset).alias("present")
+    )
+    n_hours = hours_in_month(F.year("month_start"), F.month("month_start"))
+    missing = F.array_except(F.sequence(F.lit(0), n_hours - 1), F.col("present"))
+    return months.select("station_code", "month_start", F.explode(missing).alias("offset")).select(
         "station_code",
-        F.explode(
-            F.sequence(
-                F.col("month_start"),
-                F.col("month_start") + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 HOUR"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("obs_time"),
+        F.timestamp_add("HOUR", F.col("offset"), F.col("month_start")).alias("obs_time"),
     )
-    return hours.join(cur, ["station_code", "obs_time"], "left_anti")
 
 
 def temperature_by_hour_month(spark: SparkSession, base_dir: str) -> DataFrame:
