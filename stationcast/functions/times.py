@@ -82,3 +82,15 @@ def wall_time_as_instant(ts_ntz: Column) -> Column:
 def instant_as_wall_time(ts: Column) -> Column:
     """The UTC wall time (``TIMESTAMP_NTZ``) of an instant, under any session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
+
+
+def start_of_hour(ts_ntz: Column) -> Column:
+    """The wall-time hour a ``TIMESTAMP_NTZ`` falls in, built from its fields (no zone involved)."""
+    return F.make_timestamp_ntz(
+        F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.lit(0), F.lit(0)
+    )
+
+
+def start_of_month(ts_ntz: Column) -> Column:
+    """00:00 on the first day of the wall-time month of a ``TIMESTAMP_NTZ``."""
+    return F.make_timestamp_ntz(F.year(ts_ntz), F.month(ts_ntz), F.lit(1), F.lit(0), F.lit(0), F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.times import hours_in_month
+from stationcast.functions.times import hours_in_month, start_of_month
 from stationcast.operators.merge import (
     CURRENT_COLUMNS,
     CurrentTable,
@@ -66,7 +66,7 @@ def missing_station_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     month's range minus that set, exploded back into timestamps.
     """
     cur = current(spark, base_dir)
-    month_start = F.date_trunc("month", "obs_time").cast("timestamp_ntz")
+    month_start = start_of_month(F.col("obs_time"))
     offset = (
         (F.dayofmonth("obs_time") - 1) * F.lit(24) + F.hour("obs_time")
     )

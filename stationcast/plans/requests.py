@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.times import seconds_between
+from stationcast.functions.times import seconds_between, start_of_hour
 from stationcast.operators import requests as req
 from stationcast.operators.joins import join_dimension
 from stationcast.operators.metrics import QUANTILE_ACCURACY
@@ -157,7 +157,7 @@ def request_counts_by_station_hour(spark: SparkSession, base_dir: str) -> DataFr
     r = dedupe_requests(spark, base_dir)
     return r.groupBy(
         req.normalise_station_code(F.col("station_code")).alias("station_code"),
-        F.date_trunc("hour", "requested_at").alias("window_start"),
+        start_of_hour(F.col("requested_at")).alias("window_start"),
     ).agg(F.count(F.lit(1)).alias("requests"))
 
 REQUEST_COUNTS_BY_STATION_HOUR_SQL = f"""
