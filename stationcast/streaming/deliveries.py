@@ -7,6 +7,8 @@ the batch ingest does and merges the observations into the versioned
 current-observation table.  Files already ingested are skipped; deliveries
 of files with no lines and rejected lines are written to their own tables.
 
+A batch names its files to the scans as an ``IN`` filter, so a line table
+clustered by file skips all other row groups instead of being read whole.
 Every step of a batch is idempotent: the merge is a maximum over a total
 order and the side tables are per-epoch, so a batch replayed after a stop
 changes nothing and a restarted query neither loses nor repeats work.
@@ -25,6 +27,10 @@ from stationcast.sources.exports import OBSERVATION_COLUMNS
 from stationcast.streaming.sinks import EpochTable
 
 INGESTED_SCHEMA = "file_path string, first_received timestamp_ntz"
+
+# A micro-batch names at most this many files as a pushed-down IN filter;
+# larger batches fall back to a semi-join.
+MAX_LISTED_FILES = 10_000
 UNLANDED_SCHEMA = "delivery_id bigint, file_path string, station_code string, received_at timestamp_ntz"
 REJECT_SCHEMA = "file_path string, line_no int, reason string, raw_text string"
 
@@ -42,12 +48,21 @@ class DeliveryIngest:
         self.unlanded = EpochTable(spark, f"{self.root}/unlanded_deliveries")
         self.rejects = EpochTable(spark, f"{self.root}/rejected_lines")
 
+    def _restrict(self, table: DataFrame, paths: list[str] | None, files: DataFrame) -> DataFrame:
+        """Rows of ``table`` for the batch's files: an IN filter the scan can prune on, or a semi-join."""
+        if paths is not None:
+            return table.filter(F.col("file_path").isin(paths))
+        return table.join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
+
     def process_batch(self, deliveries: DataFrame, epoch_id: int) -> None:
-        firsts = deliveries.groupBy("file_path").agg(F.min("received_at").alias("first_received"))
-        done = self.ingested.read(INGESTED_SCHEMA).select("file_path")
+        firsts = deliveries.groupBy("file_path").agg(F.min("received_at").alias("first_received")).persist()
+        listed = [r.file_path for r in firsts.select("file_path").limit(MAX_LISTED_FILES + 1).collect()]
+        paths = listed if len(listed) <= MAX_LISTED_FILES else None
+        done = self._restrict(self.ingested.read(INGESTED_SCHEMA).select("file_path"), paths, firsts)
         new_files = firsts.join(done, "file_path", "left_anti").persist()
         try:
-            lines = self.export_lines.join(broadcast_if_small(new_files.select("file_path")), "file_path", "left_semi")
+            new_paths = None if paths is None else [r.file_path for r in new_files.select("file_path").collect()]
+            lines = self._restrict(self.export_lines, new_paths, new_files)
             landed = lines.select("file_path").distinct()
             unlanded = deliveries.join(
                 broadcast_if_small(new_files.join(landed, "file_path", "left_anti").select("file_path")),
@@ -74,6 +89,7 @@ class DeliveryIngest:
             )
         finally:
             new_files.unpersist()
+            firsts.unpersist()
 
     def start(self, deliveries: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = deliveries.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
