@@ -41,3 +41,11 @@ def assign_split(
 ) -> DataFrame:
     """Add ``side`` to every row; no shuffle, no row moves."""
     return df.withColumn("side", split_side(keys, train_weight, seed))
+
+
+def train_test_split(
+    df: DataFrame, keys: Sequence[str], train_weight: float = TRAIN_WEIGHT, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame]:
+    """The training and test sides as two DataFrames; together they are exactly the input."""
+    side = split_side(keys, train_weight, seed)
+    return df.filter(side == "train"), df.filter(side == "test")

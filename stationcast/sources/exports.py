@@ -144,6 +144,56 @@ def raise_for_bad_headers(headers: DataFrame, sample: int = 20) -> None:
     raise ValueError(f"export files with unusable headers: {detail}")
 
 
+def bound_fields(
+    export_lines: DataFrame,
+    headers: DataFrame,
+    max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_headers: bool | None = None,
+) -> DataFrame:
+    """Data lines with the text of each needed field, bound by the file's header names.
+
+    Columns: ``file_path, line_no, text, raw_date, raw_time`` and
+    ``raw_<measurement>``; a field the header lacks, or a line too short to
+    reach it, is null.  The per-file positions are broadcast when
+    ``broadcast_headers`` says so (or, when it is None, when a count proves
+    them small); otherwise the join shuffles.
+    """
+    positions = headers.select("file_path", "pos_date", "pos_time", *[f"pos_{m}" for m in MEASUREMENTS])
+    data = spread_for_parsing(export_lines.filter(F.col("line_no") >= FIRST_DATA_LINE))
+    lines = decoded_lines(data).filter(~is_blank(F.col("text")))
+    if broadcast_headers is None:
+        joined = join_dimension(lines, positions, "file_path", "left", max_broadcast_files)
+    else:
+        joined = lines.join(F.broadcast(positions) if broadcast_headers else positions, "file_path", "left")
+    fields = F.col("fields")
+    return joined.withColumn("fields", split_fields(F.col("text"))).select(
+        "file_path",
+        "line_no",
+        "text",
+        field_at(fields, F.col("pos_date")).alias("raw_date"),
+        field_at(fields, F.col("pos_time")).alias("raw_time"),
+        *[field_at(fields, F.col(f"pos_{m}")).alias(f"raw_{m}") for m in MEASUREMENTS],
+    )
+
+
+def raw_station_table(export_lines: DataFrame) -> DataFrame:
+    """The wide raw station table: one string column per needed export header.
+
+    Columns ``source_file, line_no`` and the header names ``Data``,
+    ``Hora UTC`` and the four measurement headers, each holding the line's
+    field text as written, so column order differences between files are
+    already resolved.
+    """
+    bound = bound_fields(export_lines, file_headers(export_lines))
+    return bound.select(
+        F.col("file_path").alias("source_file"),
+        "line_no",
+        F.col("raw_date").alias(DATE_HEADER),
+        F.col("raw_time").alias(TIME_HEADER),
+        *[F.col(f"raw_{m}").alias(h) for m, h in MEASUREMENT_HEADERS.items()],
+    )
+
+
 def parsed_data_lines(
     export_lines: DataFrame,
     headers: DataFrame | None = None,
@@ -163,27 +213,13 @@ def parsed_data_lines(
     """
     if headers is None:
         headers = file_headers(export_lines)
-    positions = headers.select(
-        "file_path", "pos_date", "pos_time", *[f"pos_{m}" for m in MEASUREMENTS]
-    )
-    data = spread_for_parsing(export_lines.filter(F.col("line_no") >= FIRST_DATA_LINE))
-    lines = decoded_lines(data).filter(~is_blank(F.col("text")))
-    if broadcast_headers is None:
-        joined = join_dimension(lines, positions, "file_path", "left", max_broadcast_files)
-    else:
-        joined = lines.join(F.broadcast(positions) if broadcast_headers else positions, "file_path", "left")
-    bound = joined.withColumn("fields", split_fields(F.col("text")))
-    fields = F.col("fields")
-    raw = {m: field_at(fields, F.col(f"pos_{m}")) for m in MEASUREMENTS}
-    parsed = bound.select(
+    parsed = bound_fields(export_lines, headers, max_broadcast_files, broadcast_headers).select(
         "file_path",
         "line_no",
         "text",
         station_code_of_path(F.col("file_path")).alias("station_code"),
-        parse_obs_time(field_at(fields, F.col("pos_date")), field_at(fields, F.col("pos_time"))).alias(
-            "obs_time"
-        ),
-        *[raw[m].alias(f"raw_{m}") for m in MEASUREMENTS],
+        parse_obs_time(F.col("raw_date"), F.col("raw_time")).alias("obs_time"),
+        *[f"raw_{m}" for m in MEASUREMENTS],
     )
     values = {m: parse_decimal_comma(F.col(f"raw_{m}")) for m in MEASUREMENTS}
     flagged = parsed.select(

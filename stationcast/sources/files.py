@@ -15,6 +15,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.sources.exports import raw_station_table
+
 
 def read_export_files(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
     """Lines of every export file under ``paths``, with paths relative to ``root``.
@@ -41,3 +43,14 @@ def read_export_files(spark: SparkSession, paths: str | list[str], root: str) ->
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.encode(F.col("line"), "ISO-8859-1").alias("raw"),
     )
+
+
+def read_station_csv(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+    """Export files under ``paths`` as the wide raw station table.
+
+    The 8-line preamble is skipped, line 9 of each file is its header and
+    every later non-blank line is a row; fields are bound by header name per
+    file, so files with different column orders read correctly.  Feed the
+    result to ``stationcast.operators.cleaning.prepare_observations``.
+    """
+    return raw_station_table(read_export_files(spark, paths, root))

@@ -12,7 +12,7 @@ from stationcast.operators.ingest import lenient_observations, observations_from
 from stationcast.operators.merge import CurrentTable, pick_current
 from stationcast.operators.metrics import equal_width_histogram
 from stationcast.operators.requests import condition_tuple, fill_request_defaults, normalise_station_code
-from stationcast.operators.sampling import assign_split, cap_rows
+from stationcast.operators.sampling import assign_split, cap_rows, train_test_split
 from stationcast.operators.scoring import served_linear_baseline, served_rain_baseline
 
 PRE = [
@@ -240,3 +240,10 @@ def test_truncation_toward_zero(spark):
     got = [r[0] for r in df.select(truncate_toward_zero(F.col("v"))).collect()]
     assert got[:4] == [12.0, 0.0, -12.0, 24.0]
     assert math.isnan(got[4]) and got[5] == float("inf") and got[6] is None and got[7] == 1e20
+
+
+def test_train_test_split_partitions_the_input(spark):
+    df = spark.range(0, 5000).select(F.col("id").cast("int").alias("k"))
+    train, test = train_test_split(df, ["k"])
+    a, b = {r.k for r in train.collect()}, {r.k for r in test.collect()}
+    assert not (a & b) and (a | b) == set(range(5000))

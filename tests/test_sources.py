@@ -18,7 +18,8 @@ from stationcast.operators.cleaning import (
     strip_headers,
 )
 from stationcast.operators.ingest import observations_from, parse_exports
-from stationcast.sources.files import read_export_files
+from stationcast.sources.exports import raw_station_table
+from stationcast.sources.files import read_export_files, read_station_csv
 from stationcast.sources.synthetic import synthetic_observations
 from stationcast.tables import table_path
 
@@ -38,6 +39,18 @@ def test_files_round_trip_to_the_line_table(spark, sf0001, tmp_path):
     want = sorted((p, n, raw) for p, rows in by_file.items() for n, raw in rows)
     assert got == want
     assert observations_from(parse_exports(back)).count() == observations_from(parse_exports(lines)).count()
+    wide = read_station_csv(spark, str(tmp_path / "exports"), str(tmp_path))
+    assert wide.count() == raw_station_table(lines).count()
+
+
+def test_wide_table_chain_agrees_with_line_ingest(spark, sf001):
+    lines = spark.read.parquet(table_path(sf001, "export_lines"))
+    prepared = prepare_observations(raw_station_table(lines), keep=("source_file", "line_no"))
+    ingested = observations_from(parse_exports(lines)).select(
+        F.col("file_path").alias("source_file"), "line_no", "temperature", "precipitation", "pressure",
+        "humidity", "hour", "month",
+    )
+    assert prepared.exceptAll(ingested).count() == 0 and ingested.exceptAll(prepared).count() == 0
 
 
 def _wide(spark):
