@@ -11,7 +11,7 @@ over everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, join_dimension
@@ -32,23 +32,30 @@ def with_file_rank(observations: DataFrame, first_arrival: DataFrame,
     return join_dimension(observations, first_arrival, "file_path", "left", max_broadcast_files)
 
 
+def _preference() -> Column:
+    """Sort key whose maximum is the row to keep."""
+    first = F.col("first_received")
+    return F.struct(
+        first.isNotNull().alias("delivered"),
+        first.alias("first_received"),
+        F.col("file_path").alias("file_path"),
+        (-F.col("line_no")).alias("neg_line_no"),
+    )
+
+
 def pick_current(ranked: DataFrame) -> DataFrame:
     """One row per ``(station_code, obs_time)``: the best-ranked candidate.
 
-    ``ranked`` holds candidate rows with ``first_received``.  Candidates are
-    shuffled once on station and hour (the hot station spreads over its
-    many hours, so no key is heavy) and ordered within each tiny group:
-    delivered files first, later first arrival first, then the greater path,
-    then the smaller line number.
+    ``ranked`` holds candidate rows with ``first_received``.  The choice is
+    an aggregation (maximum of a total order), so candidates for the same
+    station and hour are combined inside each task before the shuffle: even
+    an hour repeated across a third of all rows reaches the reducer as one
+    row per task.  Preference: delivered files first, later first arrival
+    first, then the greater path, then the smaller line number.
     """
-    order = Window.partitionBy(*KEY).orderBy(
-        F.col("first_received").isNotNull().desc(),
-        F.col("first_received").desc(),
-        F.col("file_path").desc(),
-        F.col("line_no").asc(),
-    )
-    best = ranked.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1)
-    return best.select(*KEY, *PAYLOAD, "first_received")
+    row = F.struct(*[F.col(c) for c in PAYLOAD], F.col("first_received"))
+    best = ranked.groupBy(*KEY).agg(F.max_by(row, _preference()).alias("best"))
+    return best.select(*KEY, *[F.col(f"best.{c}").alias(c) for c in PAYLOAD], F.col("best.first_received"))
 
 
 def current_observations(observations: DataFrame, file_deliveries: DataFrame) -> DataFrame:

@@ -54,15 +54,22 @@ def request_counts_by_station_day(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def request_counts_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct requests per state of the requested station; unknown or missing codes under state null."""
-    r = dedupe_requests(spark, base_dir).select(
-        req.normalise_station_code(F.col("station_code")).alias("station_code")
+    """Distinct requests per state of the requested station; unknown or missing codes under state null.
+
+    Requests are first counted per normalised code (a partial aggregation
+    that absorbs the dominant station), so the join to the stations table
+    sees one row per code instead of one per request.
+    """
+    per_code = (
+        dedupe_requests(spark, base_dir)
+        .groupBy(req.normalise_station_code(F.col("station_code")).alias("station_code"))
+        .agg(F.count(F.lit(1)).alias("requests"))
     )
     stations = read_table(spark, base_dir, "stations").select("station_code", "state")
-    joined = join_dimension(r, stations, "station_code", "left")
+    joined = join_dimension(per_code, stations, "station_code", "left")
     matched = F.when(F.col("state").isNotNull(), F.col("station_code"))
     return joined.groupBy("state").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct(matched).alias("stations_seen")
+        F.sum("requests").alias("requests"), F.count_distinct(matched).alias("stations_seen")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stationcast.functions.numbers import is_missing, parse_decimal_comma
 from stationcast.functions.text import decode_line, field_at, header_names, is_blank, split_fields, strip_ws
 from stationcast.functions.times import hour_of, month_of, parse_obs_time
-from stationcast.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, join_dimension
+from stationcast.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, join_dimension, salted_join
 
 PREAMBLE_LINES = 8
 HEADER_LINE = 9
@@ -163,8 +163,10 @@ def bound_fields(
     lines = decoded_lines(data).filter(~is_blank(F.col("text")))
     if broadcast_headers is None:
         joined = join_dimension(lines, positions, "file_path", "left", max_broadcast_files)
+    elif broadcast_headers:
+        joined = lines.join(F.broadcast(positions), "file_path", "left")
     else:
-        joined = lines.join(F.broadcast(positions) if broadcast_headers else positions, "file_path", "left")
+        joined = salted_join(lines, positions, ["file_path"], "left", salt_by=("file_path", "line_no"))
     fields = F.col("fields")
     return joined.withColumn("fields", split_fields(F.col("text"))).select(
         "file_path",

@@ -247,3 +247,29 @@ def test_train_test_split_partitions_the_input(spark):
     train, test = train_test_split(df, ["k"])
     a, b = {r.k for r in train.collect()}, {r.k for r in test.collect()}
     assert not (a & b) and (a | b) == set(range(5000))
+
+
+def test_join_dimension_salted_path_equals_plain_join(spark):
+    from stationcast.operators.joins import join_dimension
+
+    # One hot key carries most fact rows; a key without a dimension row tests the outer side.
+    fact = spark.createDataFrame(
+        [("A", i) for i in range(500)] + [("B", 1), ("C", 2), (None, 3)], "code string, n int"
+    )
+    dim = spark.createDataFrame([("A", "x"), ("B", "y")], "code string, state string")
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        plain = fact.join(dim, "code", how)
+        salted = join_dimension(fact, dim, "code", how, max_rows=1, salts=8)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+        broadcast = join_dimension(fact, dim, "code", how)
+        assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_parse_without_broadcast_matches(spark):
+    from stationcast.sources.exports import file_headers, parsed_data_lines
+
+    lines = _lines(spark, FILE_A + FILE_B)
+    headers = file_headers(lines)
+    a = parsed_data_lines(lines, headers, broadcast_headers=True)
+    b = parsed_data_lines(lines, headers, broadcast_headers=False)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() == 10
