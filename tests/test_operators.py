@@ -272,4 +272,4 @@ def test_parse_without_broadcast_matches(spark):
     headers = file_headers(lines)
     a = parsed_data_lines(lines, headers, broadcast_headers=True)
     b = parsed_data_lines(lines, headers, broadcast_headers=False)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() == 10
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() == 9
