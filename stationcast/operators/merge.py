@@ -118,18 +118,26 @@ class CurrentTable:
         """Add candidate rows (observations with ``first_received``) as a new layer."""
         self._write_layer(ranked)
 
-    def compact(self) -> None:
-        """Write the current pick as a new base layer; later reads start from it."""
-        cand = self.candidates()
-        if cand is None:
-            return
-        n = self._write_layer(pick_current(cand))
+    def _write_base(self, picked: DataFrame) -> None:
+        n = self._write_layer(picked)
         fs, _ = self._fs_glob("")
         marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._layer_path(n)}/_BASE")
         fs.create(marker, True).close()
 
+    def compact(self) -> None:
+        """Write the current pick as a new base layer; later reads start from it."""
+        cand = self.candidates()
+        if cand is not None:
+            self._write_base(pick_current(cand))
+
     def merge(self, ranked: DataFrame) -> DataFrame:
-        """Append candidates, fold everything into a new base and return the table."""
-        self.append(ranked)
-        self.compact()
+        """Fold new candidates and the current layers into one new base layer; return the table.
+
+        The batch form of ``append`` followed by ``compact``, with one write.
+        """
+        cand = self.candidates()
+        rows = ranked.select(*CURRENT_COLUMNS, "first_received")
+        if cand is not None:
+            rows = cand.unionByName(rows)
+        self._write_base(pick_current(rows))
         return self.read()

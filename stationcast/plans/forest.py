@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +41,26 @@ def _run_key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
 
 
 def train_forest(spark: SparkSession, base_dir: str) -> ForestRun:
-    """Split, fit on the training side, save the model and write holdout predictions."""
-    split = assign_split(observations(spark, base_dir), OBSERVATION_KEY)
-    train = split.filter(F.col("side") == "train")
-    holdout = split.filter(F.col("side") == "test")
-    model = rf.fit_forest(train)
-    root = fresh_output_path(spark, base_dir, "forest")
-    run = ForestRun(model_path=f"{root}/model", holdout_path=f"{root}/holdout")
-    model.write().save(run.model_path)
-    rf.predict(model, holdout).select(*HOLDOUT_COLUMNS).write.mode("errorifexists").parquet(run.holdout_path)
+    """Split, fit on the training side, save the model and write holdout predictions.
+
+    The model columns of the split observations are persisted (memory, then
+    disk) while the fit and the holdout scoring run, so the export lines
+    are parsed once; the cache is released when the holdout is written.
+    """
+    split = (
+        assign_split(observations(spark, base_dir), OBSERVATION_KEY)
+        .select(*HOLDOUT_COLUMNS[:-1], "side")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        model = rf.fit_forest(split.filter(F.col("side") == "train"))
+        root = fresh_output_path(spark, base_dir, "forest")
+        run = ForestRun(model_path=f"{root}/model", holdout_path=f"{root}/holdout")
+        model.write().save(run.model_path)
+        holdout = split.filter(F.col("side") == "test")
+        rf.predict(model, holdout).select(*HOLDOUT_COLUMNS).write.mode("errorifexists").parquet(run.holdout_path)
+    finally:
+        split.unpersist()
     _RUNS[_run_key(spark, base_dir)] = run
     return run
 
