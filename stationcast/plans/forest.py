@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.functions.numbers import is_nan_or_null, round_half_even_2
@@ -135,6 +135,14 @@ def forest_error_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
     return error_metrics(h, "temperature", "residual", by=("station_code",), with_r2=False)
 
 
+def forest_error_by_hour_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout error of the forest per UTC hour and month: the times the single model serves worst."""
+    h = holdout_predictions(spark, base_dir).withColumn(
+        "residual", residual(F.col("temperature"), F.col("prediction"))
+    )
+    return error_metrics(h, "temperature", "residual", by=("hour", "month"), with_r2=False)
+
+
 def model_roundtrip_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the saved forest in a new session and score the holdout again.
 
@@ -151,15 +159,17 @@ def model_roundtrip_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def scored_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def scored_requests(model: PipelineModel, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score requests with the forest, falling back to the rain formula, else no answer.
 
     Hour and month are truncated toward zero; all other values are used as
     given.  Complete requests get the forest's output rounded to two
     decimals; others with a usable precipitation get the rain formula.
+    ``keep`` names extra request columns to carry through.
     """
     feats = requests.select(
         "request_id",
+        *keep,
         "precipitation",
         "pressure",
         "humidity",
@@ -176,7 +186,7 @@ def scored_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
         F.when(F.col("features_complete"), F.col("prediction"))
         .when(~is_nan_or_null(F.col("precipitation")), rain_baseline(F.col("precipitation")))
     )
-    return scored.select("request_id", scorer.alias("scorer"), round_half_even_2(value).alias("prediction"))
+    return scored.select("request_id", *keep, scorer.alias("scorer"), round_half_even_2(value).alias("prediction"))
 
 
 def score_condition_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,6 +198,21 @@ def score_condition_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def request_scorer_mix_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per calendar day of the request: how many requests the forest, the rain formula or nothing answered.
+
+    ``share`` is the scorer's fraction of that day's distinct requests; a
+    rising ``rain_baseline`` or ``none`` share means clients send incomplete
+    conditions.
+    """
+    model = load_model(spark, forest_run(spark, base_dir).model_path)
+    requests = dedupe_requests(read_table(spark, base_dir, "condition_requests"))
+    scored = scored_requests(model, requests, keep=("requested_at",))
+    per_scorer = scored.groupBy(F.to_date("requested_at").alias("day"), "scorer").agg(F.count(F.lit(1)).alias("requests"))
+    per_day = Window.partitionBy("day")
+    return per_scorer.withColumn("share", F.col("requests") / F.sum("requests").over(per_day))
+
+
 def temperature_diagnostics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three diagnostic charts as one long table.
 

@@ -198,3 +198,22 @@ def test_preamble_and_mismatches_brute_force(spark, sf001):
             expected.add((path, "founded"))
     got = {(r.file_path, r.attribute) for r in files.station_metadata_mismatches(spark, sf001).collect()}
     assert got == expected
+
+
+def test_forest_error_by_hour_month(spark, sf001, trained):
+    rows = forest.forest_error_by_hour_month(spark, sf001).collect()
+    assert sum(r.n for r in rows) == len(trained)
+    assert all(0 <= r.hour <= 23 and 1 <= r.month <= 12 for r in rows)
+    assert all(r.rmse >= r.mae - 1e-12 and r.mae >= abs(r.bias) - 1e-12 for r in rows)
+
+
+def test_request_scorer_mix_by_day(spark, sf001, trained):
+    mix = forest.request_scorer_mix_by_day(spark, sf001).collect()
+    scored = forest.score_condition_requests(spark, sf001).groupBy("scorer").count().collect()
+    totals = {r.scorer: r["count"] for r in scored}
+    for scorer, n in totals.items():
+        assert sum(r.requests for r in mix if r.scorer == scorer) == n
+    by_day = {}
+    for r in mix:
+        by_day[r.day] = by_day.get(r.day, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in by_day.values())
