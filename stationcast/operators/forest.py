@@ -28,7 +28,7 @@ def assembler(features: Sequence[str] = FEATURES, handle_invalid: str = "error")
 
 
 def forest_estimator(num_trees: int = 10, max_depth: int = 5, seed: int = 42) -> RandomForestRegressor:
-    """Regression forest with the service's settings (variance impurity, 32 bins, bootstrap)."""
+    """Regression forest with the model's settings (variance impurity, 32 bins, bootstrap, a third of features per split)."""
     return RandomForestRegressor(
         featuresCol="features",
         labelCol=LABEL,
@@ -66,11 +66,16 @@ def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
 
 
 def tree_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """One row per tree: depth (splits on the longest path), nodes and leaves."""
+    """One row per tree: depth (splits on the longest path), nodes and leaves.
+
+    Leaves are counted from the tree's own rendering, where every leaf is
+    one ``Predict:`` line, so ``nodes == 2 * leaves - 1`` is a real check.
+    The forest already lives on the driver; this reads its ten trees.
+    """
     rows = []
     for i, tree in enumerate(forest_of(model).trees):
-        nodes = int(tree.numNodes)
-        rows.append((i, int(tree.depth), nodes, (nodes + 1) // 2))
+        leaves = tree.toDebugString.count("Predict:")
+        rows.append((i, int(tree.depth), int(tree.numNodes), leaves))
     return spark.createDataFrame(rows, "tree int, depth int, nodes int, leaves int")
 
 

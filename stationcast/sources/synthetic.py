@@ -1,12 +1,12 @@
-"""The service's demonstration table: independent random observations.
-
-When no station file can be read the service trains on generated rows:
-temperature normal (mean 25, sd 5), precipitation exponential (mean 2),
-pressure normal (mean 1013, sd 10), humidity uniform on [30, 90), hour
-uniform 0-23 and month uniform 1-12.  Here each row's draws are hashes of
-its id, so the table is the same under any partitioning and ``n`` can be as
-large as the cluster allows.  The label is independent of the features, so
-the table suits shape and distribution checks, never accuracy claims.
+"""A generated demonstration table of independent random observations.
+
+Columns follow the observation schema: temperature normal (mean 25, sd 5),
+precipitation exponential (mean 2), pressure normal (mean 1013, sd 10),
+humidity uniform on [30, 90), hour uniform 0-23 and month uniform 1-12.
+Each row's draws are hashes of its id, so the table is the same under any
+partitioning and ``n`` can be as large as the cluster allows.  The label is
+independent of the features, so the table suits shape and distribution
+checks (and demonstrations without station data), never accuracy claims.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def _standard_normal(name: str, seed: int) -> Column:
 
 
 def synthetic_observations(spark: SparkSession, n: int = 1000, seed: int = 42) -> DataFrame:
-    """``n`` generated observations with the service's distributions."""
+    """``n`` generated observations with the distributions above."""
     ids = spark.range(n)
     return ids.select(
         F.col("id").alias("row_id"),
