@@ -10,6 +10,7 @@ from stationcast.operators import requests as req
 from stationcast.operators.joins import join_dimension
 from stationcast.operators.metrics import QUANTILE_ACCURACY
 from stationcast.operators.scoring import served_linear_baseline, served_rain_baseline
+from stationcast.operators.stations import stations_by_code
 from stationcast.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch; 5 standard
@@ -65,7 +66,7 @@ def request_counts_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy(req.normalise_station_code(F.col("station_code")).alias("station_code"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    stations = read_table(spark, base_dir, "stations").select("station_code", "state")
+    stations = stations_by_code(read_table(spark, base_dir, "stations")).select("station_code", "state")
     joined = join_dimension(per_code, stations, "station_code", "left")
     matched = F.when(F.col("state").isNotNull(), F.col("station_code"))
     return joined.groupBy("state").agg(

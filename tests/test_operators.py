@@ -273,3 +273,13 @@ def test_parse_without_broadcast_matches(spark):
     a = parsed_data_lines(lines, headers, broadcast_headers=True)
     b = parsed_data_lines(lines, headers, broadcast_headers=False)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and a.count() == 9
+
+
+def test_stations_by_code_keeps_one_row_per_code(spark):
+    from stationcast.operators.stations import stations_by_code
+
+    # Made-up station rows, one code registered twice.
+    rows = [(2, "A000", "X", "NR"), (1, "A000", "Y", "PE"), (3, "B001", "Z", "PE")]
+    df = spark.createDataFrame(rows, "station_id long, station_code string, name string, state string")
+    got = {r.station_code: (r.station_id, r.state) for r in stations_by_code(df).collect()}
+    assert got == {"A000": (1, "PE"), "B001": (3, "PE")}
