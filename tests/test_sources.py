@@ -116,3 +116,21 @@ def test_synthetic_observations_shape_and_distribution(spark):
     assert (s[7], s[8], s[9], s[10]) == (0, 23, 1, 12)
     again = synthetic_observations(spark, n=20000, seed=42).repartition(3)
     assert df.exceptAll(again).count() == 0
+
+
+def test_command_line_runner(tmp_path, sf0001):
+    import subprocess
+    import sys
+
+    out = tmp_path / "count"
+    env = dict(
+        os.environ,
+        PYTHONPATH=os.pathsep.join([os.getcwd(), os.environ.get("PYTHONPATH", "")]),
+        PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    )
+    subprocess.run(
+        [sys.executable, "-m", "stationcast", "observation_count", sf0001, str(out),
+         "--checkpoint-dir", str(tmp_path / "ckpt")],
+        check=True, env=env, timeout=600, capture_output=True,
+    )
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
