@@ -33,8 +33,11 @@ class EpochTable:
             out.setdefault(epoch, attempt.toString())
         return out
 
+    def is_committed(self, epoch_id: int) -> bool:
+        return bool(self._glob(f"epoch={epoch_id}/attempt=*/_SUCCESS"))
+
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in self.committed_attempts():
+        if self.is_committed(epoch_id):
             return
         target = f"{self.path}/epoch={epoch_id}/attempt={uuid.uuid4().hex[:12]}"
         batch.write.mode("errorifexists").parquet(target)
