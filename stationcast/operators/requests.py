@@ -53,6 +53,8 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     Because repeats are whole-row copies, a row-level ``distinct`` collapses
     them: it plans as a hash aggregation keyed on the row, with repeats
     combined inside each task before the shuffle, and needs no sort.
+    Grouping treats NaN as equal to NaN and returns a -0.0 reading as the
+    equal value 0.0.
     """
     return requests.select(*REQUEST_COLUMNS).distinct()
 
