@@ -40,28 +40,32 @@ def parse_exports(
     export_lines: DataFrame,
     check_headers: bool = True,
     max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """All data lines, parsed; see ``parse_exports_with_headers``."""
-    return parse_exports_with_headers(export_lines, check_headers, max_broadcast_files)[0]
+    return parse_exports_with_headers(export_lines, check_headers, max_broadcast_files, headers)[0]
 
 
 def parse_exports_with_headers(
     export_lines: DataFrame,
     check_headers: bool = True,
     max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
+    headers: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """All data lines parsed (``reason`` null for good observations), and the header table.
 
     With ``check_headers`` a file whose header lacks a required name stops
     the job with an error naming it, before any line is parsed.
 
-    The per-file header table is computed once and checkpointed to the
-    shared checkpoint folder (one small row per file), so the header check,
-    the broadcast decision and the join all reuse it instead of reading the
-    line table again.
+    ``headers`` may be a stored header table covering these lines (see
+    ``stationcast.sources.header_index``).  Otherwise the per-file header
+    table is computed once and checkpointed to the shared checkpoint folder
+    (one small row per file), so the header check, the broadcast decision
+    and the join all reuse it instead of reading the line table again.
     """
-    work_root(export_lines.sparkSession)
-    headers = file_headers(export_lines).checkpoint(eager=True)
+    if headers is None:
+        work_root(export_lines.sparkSession)
+        headers = file_headers(export_lines).checkpoint(eager=True)
     files, bad = header_stats(headers)
     if check_headers and bad:
         raise_for_bad_headers(headers)

@@ -29,6 +29,7 @@ from stationcast.operators.metrics import (
 from stationcast.operators.sampling import assign_split, cap_rows
 from stationcast.operators.scoring import linear_baseline
 from stationcast.sources.exports import MEASUREMENTS
+from stationcast.sources.header_index import header_index
 from stationcast.tables import fresh_output_path, read_table
 
 OBSERVATION_KEY = ("file_path", "line_no")
@@ -40,9 +41,14 @@ def export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "export_lines")
 
 
+def parsed_lines(spark: SparkSession, base_dir: str, check_headers: bool = True) -> DataFrame:
+    """Every data line of ``base_dir`` parsed, using the stored header index of its line table."""
+    return parse_exports(export_lines(spark, base_dir), check_headers, headers=header_index(spark, base_dir))
+
+
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed observation table, derived lazily from the export lines."""
-    return observations_from(parse_exports(export_lines(spark, base_dir)))
+    return observations_from(parsed_lines(spark, base_dir))
 
 
 def ingest_station_exports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +58,7 @@ def ingest_station_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     required name fails the job, naming the file.
     """
     path = fresh_output_path(spark, base_dir, "ingest")
-    write_ingest(parse_exports(export_lines(spark, base_dir)), path)
+    write_ingest(parsed_lines(spark, base_dir), path)
     return read_ingest(spark, path)[0]
 
 
@@ -63,13 +69,13 @@ def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     single pass as ``ingest_station_exports``.
     """
     path = fresh_output_path(spark, base_dir, "ingest")
-    write_ingest(parse_exports(export_lines(spark, base_dir)), path)
+    write_ingest(parsed_lines(spark, base_dir), path)
     return read_ingest(spark, path)[1]
 
 
 def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reject table, derived lazily (not written)."""
-    return rejects_from(parse_exports(export_lines(spark, base_dir)))
+    return rejects_from(parsed_lines(spark, base_dir))
 
 
 def observation_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +92,7 @@ def observation_label_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fill_observation_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenient conversion: skip lines with unconvertible text, fill missing values with defaults."""
-    parsed = parse_exports(export_lines(spark, base_dir))
+    parsed = parsed_lines(spark, base_dir)
     return lenient_observations(parsed)
 
 
@@ -127,7 +133,7 @@ def reject_reasons_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
     the source.  One partial aggregation per station, then a small unpivot;
     only reasons that occur appear.
     """
-    parsed = parse_exports(export_lines(spark, base_dir))
+    parsed = parsed_lines(spark, base_dir)
     per_station = parsed.groupBy("station_code").agg(
         F.count(F.lit(1)).alias("data_lines"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],

@@ -134,3 +134,21 @@ def test_command_line_runner(tmp_path, sf0001):
         check=True, env=env, timeout=600, capture_output=True,
     )
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_header_index_is_reused_and_tracks_table_versions(spark, tmp_path, sf0001):
+    from stationcast.sources.exports import file_headers
+    from stationcast.sources.header_index import header_index, table_signature
+
+    base = tmp_path / "tables"
+    lines = spark.read.parquet(table_path(sf0001, "export_lines"))
+    lines.write.parquet(str(base / "export_lines.parquet"))
+    first = header_index(spark, str(base))
+    again = header_index(spark, str(base))
+    assert first.inputFiles() == again.inputFiles()
+    want = file_headers(spark.read.parquet(str(base / "export_lines.parquet")))
+    assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+    before = table_signature(spark, str(base / "export_lines.parquet"))
+    lines.limit(10).write.mode("append").parquet(str(base / "export_lines.parquet"))
+    assert table_signature(spark, str(base / "export_lines.parquet")) != before
+    assert header_index(spark, str(base)).inputFiles() != first.inputFiles()
