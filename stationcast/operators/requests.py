@@ -86,7 +86,7 @@ def quality_report(requests: DataFrame) -> DataFrame:
             F.count(F.when(c.isNull(), 1)).alias(f"{f}__null"),
             F.count(F.when(c.isNotNull() & F.isnan(c), 1)).alias(f"{f}__nan"),
             F.count(F.when(present & ((c < F.lit(lo)) | (c > F.lit(hi))), 1)).alias(f"{f}__range"),
-            F.count(F.when(present & (c != F.floor(c)), 1)).alias(f"{f}__frac"),
+            F.count(F.when(present & (c != truncate_toward_zero(c)), 1)).alias(f"{f}__frac"),
         ]
     totals = requests.agg(*aggs)
     rows = F.array(

@@ -283,3 +283,24 @@ def test_stations_by_code_keeps_one_row_per_code(spark):
     df = spark.createDataFrame(rows, "station_id long, station_code string, name string, state string")
     got = {r.station_code: (r.station_id, r.state) for r in stations_by_code(df).collect()}
     assert got == {"A000": (1, "PE"), "B001": (3, "PE")}
+
+
+def test_quality_report_counts(spark):
+    from stationcast.operators.requests import quality_report
+
+    inf = float("inf")
+    rows = [
+        (1, None, 1013.0, 50.0, 12.5, 6.0),
+        (2, float("nan"), 899.0, 100.0, 24.0, 13.0),
+        (3, 50.0, 1050.0, -0.1, inf, 0.0),
+        (4, -1.0, 1000.0, 50.0, 23.0, 1.0),
+    ]
+    df = spark.createDataFrame(
+        rows, "request_id long, precipitation double, pressure double, humidity double, hour double, month double"
+    )
+    got = {r.feature: tuple(r)[1:] for r in quality_report(df).collect()}
+    assert got["precipitation"] == (1, 1, 1, None)
+    assert got["pressure"] == (0, 0, 1, None)
+    assert got["humidity"] == (0, 0, 1, None)
+    assert got["hour"] == (0, 0, 2, 1)
+    assert got["month"] == (0, 0, 2, 0)
