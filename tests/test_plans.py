@@ -49,3 +49,39 @@ def test_forest_scoring_has_no_python_step(spark, sf001):
 def test_station_aggregates_combine_before_the_shuffle(spark, sf001):
     plan = _plan(observations.baseline_error_by_station(spark, sf001))
     assert "partial_" in plan
+
+
+ALL_JOBS = {
+    observations: (
+        "ingest_station_exports", "quarantine_rejected_lines", "observation_count", "observation_label_range",
+        "fill_observation_defaults", "ingest_capped_observations", "observation_split", "sentinel_readings",
+        "reject_reasons_by_station", "linear_baseline_residuals", "baseline_error_metrics",
+        "baseline_error_by_station", "baseline_residual_histogram", "approx_residual_quantiles",
+    ),
+    requests: (
+        "dedupe_requests", "fill_request_defaults", "serve_baseline_predictions", "rain_baseline_requests",
+        "request_counts_by_station_day", "request_counts_by_station_hour", "request_counts_by_state",
+        "request_quality_report", "approx_distinct_request_conditions", "approx_request_lag_quantiles",
+    ),
+    forest: (
+        "train_temperature_forest", "forest_holdout_residuals", "forest_error_metrics", "forest_error_by_station",
+        "forest_error_by_hour_month", "model_roundtrip_scoring", "score_condition_requests",
+        "request_scorer_mix_by_day", "temperature_diagnostics_report",
+    ),
+}
+
+
+def test_no_job_plans_a_nested_loop_or_python_step(spark, sf001):
+    from stationcast.plans import current, files
+
+    jobs = dict(ALL_JOBS)
+    jobs[current] = ("upsert_current_observations", "station_month_coverage", "missing_station_hours",
+                     "temperature_by_hour_month", "approx_temperature_quantiles_by_station")
+    jobs[files] = ("export_header_layouts", "preamble_station_metadata", "station_metadata_mismatches",
+                   "validate_export_files", "delivery_timeliness", "correction_changes")
+    banned = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+    for module, names in jobs.items():
+        for name in names:
+            plan = _plan(getattr(module, name)(spark, sf001))
+            found = [b for b in banned if b in plan]
+            assert not found, f"{name}: {found}"
