@@ -8,15 +8,15 @@ no shuffle), so every job grows with the whole line table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.ingest import (
     lenient_observations,
-    observations_from,
     parse_exports,
     read_ingest,
-    rejects_from,
     write_ingest,
 )
 from stationcast.operators.metrics import (
@@ -29,8 +29,8 @@ from stationcast.operators.metrics import (
 from stationcast.operators.sampling import assign_split, cap_rows
 from stationcast.operators.scoring import linear_baseline
 from stationcast.sources.exports import MEASUREMENTS
-from stationcast.sources.header_index import header_index
-from stationcast.tables import fresh_output_path, read_table
+from stationcast.sources.header_index import header_index, table_signature
+from stationcast.tables import output_path, read_table, table_path
 
 OBSERVATION_KEY = ("file_path", "line_no")
 SENTINEL = -9999.0
@@ -46,20 +46,39 @@ def parsed_lines(spark: SparkSession, base_dir: str, check_headers: bool = True)
     return parse_exports(export_lines(spark, base_dir), check_headers, headers=header_index(spark, base_dir))
 
 
+def stored_ingest(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the written observation and reject tables for the current line-table version.
+
+    The export lines are parsed and written once per version of the line
+    table (keyed by a signature of its file listing); every later job reads
+    the typed tables instead of parsing raw text again.  A file whose header
+    lacks a required name fails the write, naming the file.
+    """
+    signature = table_signature(spark, table_path(base_dir, "export_lines"))
+    root = output_path(spark, base_dir, "ingest", signature)
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    committed = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
+    if committed:
+        return committed[0]
+    target = f"{root}/attempt={uuid.uuid4().hex[:12]}"
+    write_ingest(parsed_lines(spark, base_dir), target)
+    return target
+
+
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed observation table, derived lazily from the export lines."""
-    return observations_from(parsed_lines(spark, base_dir))
+    """The typed observation table of ``base_dir`` (written on first use per line-table version)."""
+    return read_ingest(spark, stored_ingest(spark, base_dir))[0]
 
 
 def ingest_station_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parse every export line, write the observation and reject tables, return the observations.
+    """Parse every export line into the written observation table (rejects written beside it).
 
     Fields bind by header name per file; a file whose header lacks a
     required name fails the job, naming the file.
     """
-    path = fresh_output_path(spark, base_dir, "ingest")
-    write_ingest(parsed_lines(spark, base_dir), path)
-    return read_ingest(spark, path)[0]
+    return observations(spark, base_dir)
 
 
 def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,14 +87,12 @@ def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     The reject table is written beside the observation table by the same
     single pass as ``ingest_station_exports``.
     """
-    path = fresh_output_path(spark, base_dir, "ingest")
-    write_ingest(parsed_lines(spark, base_dir), path)
-    return read_ingest(spark, path)[1]
+    return rejected_lines(spark, base_dir)
 
 
 def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reject table, derived lazily (not written)."""
-    return rejects_from(parsed_lines(spark, base_dir))
+    """The written reject table of ``base_dir``."""
+    return read_ingest(spark, stored_ingest(spark, base_dir))[1]
 
 
 def observation_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,7 +150,7 @@ def reject_reasons_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
     the source.  One partial aggregation per station, then a small unpivot;
     only reasons that occur appear.
     """
-    parsed = parsed_lines(spark, base_dir)
+    parsed = spark.read.parquet(stored_ingest(spark, base_dir))
     per_station = parsed.groupBy("station_code").agg(
         F.count(F.lit(1)).alias("data_lines"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from stationcast.plans import forest, observations, requests
 
 
@@ -12,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_ingest_pushes_line_filter_and_broadcasts_headers(spark, sf001):
-    plan = _plan(observations.observations(spark, sf001))
+    plan = _plan(observations.parsed_lines(spark, sf001).filter("reason IS NULL"))
     assert "GreaterThanOrEqual(line_no,10)" in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -27,11 +29,13 @@ def test_request_jobs_read_only_needed_columns(spark, sf001):
     plan = _plan(requests.approx_distinct_request_conditions(spark, sf001))
     assert "requested_at" not in plan and "channel" not in plan
     plan = _plan(observations.observation_split(spark, sf001))
-    assert "ReadSchema: struct<file_path:string,line_no:int,raw:binary>" in plan
+    assert re.findall(r"ReadSchema: struct<([^>]*)>", plan) == ["file_path:string,line_no:int"]
 
 
-def test_parse_and_baseline_run_in_one_generated_stage(spark, sf001):
-    df = observations.linear_baseline_residuals(spark, sf001)
+def test_parse_runs_in_one_generated_stage(spark, sf001):
+    df = observations.parsed_lines(spark, sf001).filter("reason IS NULL").select(
+        "file_path", "line_no", (F.col("temperature") - F.col("pressure")).alias("residual")
+    )
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert "isFinalPlan=true" in final
@@ -41,6 +45,13 @@ def test_parse_and_baseline_run_in_one_generated_stage(spark, sf001):
     assert "BatchEvalPython" not in final and "ArrowEvalPython" not in final
 
 
+def test_downstream_jobs_read_the_stored_typed_table(spark, sf001):
+    plan = _plan(observations.baseline_error_by_station(spark, sf001))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas and all("raw" not in s for s in schemas)
+    assert "PartitionFilters: [isnotnull(table" in plan
+
+
 def test_forest_scoring_has_no_python_step(spark, sf001):
     plan = _plan(forest.model_roundtrip_scoring(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
