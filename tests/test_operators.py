@@ -304,3 +304,32 @@ def test_quality_report_counts(spark):
     assert got["humidity"] == (0, 0, 1, None)
     assert got["hour"] == (0, 0, 2, 1)
     assert got["month"] == (0, 0, 2, 0)
+
+
+def test_validate_export_files_with_an_unusable_header(spark, tmp_path):
+    from stationcast.plans import files, observations
+
+    bad = _file("exports/B002/B002_2020-01.csv", "Data;Hora UTC;X;", ["2020/01/01;0000 UTC;1;"])
+    base = str(tmp_path)
+    _lines(spark, FILE_A + FILE_B + bad).write.parquet(f"{base}/export_lines.parquet")
+    # Made-up delivery log: one landed file twice, one file that never landed.
+    deliveries = spark.createDataFrame(
+        [
+            (1, "exports/B001/B001_2020-02.csv", "B001", dt.datetime(2020, 3, 2), "regular", 696),
+            (2, "exports/B001/B001_2020-02.csv", "B001", dt.datetime(2020, 3, 5), "resend", 696),
+            (3, "exports/B001/B001_2020-04.csv", "B001", dt.datetime(2020, 5, 2), "regular", 720),
+        ],
+        "delivery_id long, file_path string, station_code string, received_at timestamp_ntz, kind string, "
+        "declared_rows int",
+    )
+    deliveries.write.parquet(f"{base}/file_deliveries.parquet")
+    rows = {r.file_path[-11:]: r for r in files.validate_export_files(spark, base).collect()}
+    assert rows["2020-01.csv"].header_ok is False and rows["2020-01.csv"].rejected == 1
+    a = rows["2020-02.csv"]
+    assert (a.deliveries, a.landed, a.header_ok, a.data_lines, a.observations, a.rejected) == (2, True, True, 6, 2, 4)
+    assert (a.distinct_hours, a.declared_rows, a.short) == (2, 696, True)
+    c = rows["2020-04.csv"]
+    assert (c.landed, c.header_ok, c.data_lines, c.declared_rows, c.short) == (False, None, 0, 720, True)
+    assert rows["2020-03.csv"].deliveries == 0 and rows["2020-03.csv"].short is None
+    with pytest.raises(ValueError, match="B002_2020-01.csv"):
+        observations.observation_count(spark, base)
