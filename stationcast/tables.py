@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationcast import __version__
+
 TABLES = ("stations", "export_lines", "file_deliveries", "condition_requests")
 
 
@@ -52,8 +54,12 @@ def dataset_tag(base_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
-    """A path below the work folder for outputs derived from ``base_dir``."""
-    return "/".join([work_root(spark), "stationcast", dataset_tag(base_dir), *parts])
+    """A path below the work folder for outputs derived from ``base_dir``.
+
+    Outputs are kept apart per library version, so stored tables written by
+    an older version (whose parsing may differ) are never read back.
+    """
+    return "/".join([work_root(spark), f"stationcast-{__version__}", dataset_tag(base_dir), *parts])
 
 
 def fresh_output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
