@@ -109,20 +109,25 @@ def lenient_observations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(parsed: DataFrame, path: str) -> None:
-    """Write the observation table and, beside it, the reject table, in one pass.
+def ingest_rows(parsed: DataFrame) -> DataFrame:
+    """Observation and reject rows in one table, told apart by ``table``.
 
-    Both land under ``path`` as the partitions ``table=observations`` and
-    ``table=rejects``, so the lines are parsed once; ``read_ingest`` splits
-    them again by partition pruning.
+    Written partitioned by ``table`` (``observations`` / ``rejects``), the
+    lines are parsed once and ``read_ingest`` splits them again by partition
+    pruning.
     """
     is_reject = F.col("reason").isNotNull()
-    parsed.select(
+    return parsed.select(
         *OBSERVATION_COLUMNS,
         "reason",
         F.when(is_reject, F.col("text")).alias("raw_text"),
         F.when(is_reject, F.lit("rejects")).otherwise(F.lit("observations")).alias("table"),
-    ).write.mode("errorifexists").partitionBy("table").parquet(path)
+    )
+
+
+def write_ingest(parsed: DataFrame, path: str) -> None:
+    """Write the observation table and, beside it, the reject table, in one pass."""
+    ingest_rows(parsed).write.mode("errorifexists").partitionBy("table").parquet(path)
 
 
 def read_ingest(spark, path: str) -> tuple[DataFrame, DataFrame]:

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from stationcast.functions.numbers import is_nan_or_null, round_half_even_2
 from stationcast.operators import forest as rf
 from stationcast.operators.metrics import equal_width_histogram, error_metrics, residual
-from stationcast.operators.requests import dedupe_requests
 from stationcast.operators.sampling import assign_split
 from stationcast.operators.scoring import FEATURES, linear_baseline, rain_baseline, truncate_toward_zero
 from stationcast.plans.observations import OBSERVATION_KEY, observations
-from stationcast.tables import fresh_output_path, read_table
+from stationcast.plans.requests import dedupe_requests as distinct_requests
+from stationcast.tables import fresh_output_path
 
 HOLDOUT_COLUMNS = ("file_path", "line_no", "station_code", "temperature", *FEATURES, "prediction")
 
@@ -192,7 +192,7 @@ def scored_requests(model: PipelineModel, requests: DataFrame, keep: tuple[str,
 def score_condition_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every distinct request with the trained forest and write the scored table."""
     model = load_model(spark, forest_run(spark, base_dir).model_path)
-    requests = dedupe_requests(read_table(spark, base_dir, "condition_requests"))
+    requests = distinct_requests(spark, base_dir)
     path = fresh_output_path(spark, base_dir, "scored_requests")
     scored_requests(model, requests).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -206,7 +206,7 @@ def request_scorer_mix_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     conditions.
     """
     model = load_model(spark, forest_run(spark, base_dir).model_path)
-    requests = dedupe_requests(read_table(spark, base_dir, "condition_requests"))
+    requests = distinct_requests(spark, base_dir)
     scored = scored_requests(model, requests, keep=("requested_at",))
     per_scorer = scored.groupBy(F.to_date("requested_at").alias("day"), "scorer").agg(F.count(F.lit(1)).alias("requests"))
     per_day = Window.partitionBy("day")

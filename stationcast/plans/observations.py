@@ -8,16 +8,14 @@ no shuffle), so every job grows with the whole line table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.operators.ingest import (
     lenient_observations,
     parse_exports,
+    ingest_rows,
     read_ingest,
-    write_ingest,
 )
 from stationcast.operators.metrics import (
     approx_quantiles,
@@ -29,8 +27,8 @@ from stationcast.operators.metrics import (
 from stationcast.operators.sampling import assign_split, cap_rows
 from stationcast.operators.scoring import linear_baseline
 from stationcast.sources.exports import MEASUREMENTS
-from stationcast.sources.header_index import header_index, table_signature
-from stationcast.tables import output_path, read_table, table_path
+from stationcast.sources.header_index import header_index
+from stationcast.tables import read_table, stored_once
 
 OBSERVATION_KEY = ("file_path", "line_no")
 SENTINEL = -9999.0
@@ -54,17 +52,9 @@ def stored_ingest(spark: SparkSession, base_dir: str) -> str:
     the typed tables instead of parsing raw text again.  A file whose header
     lacks a required name fails the write, naming the file.
     """
-    signature = table_signature(spark, table_path(base_dir, "export_lines"))
-    root = output_path(spark, base_dir, "ingest", signature)
-    sc = spark.sparkContext
-    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
-    committed = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
-    if committed:
-        return committed[0]
-    target = f"{root}/attempt={uuid.uuid4().hex[:12]}"
-    write_ingest(parsed_lines(spark, base_dir), target)
-    return target
+    return stored_once(
+        spark, base_dir, "ingest", ("export_lines",), lambda: ingest_rows(parsed_lines(spark, base_dir)), ("table",)
+    )
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:

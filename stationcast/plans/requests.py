@@ -11,7 +11,7 @@ from stationcast.operators.joins import join_dimension
 from stationcast.operators.metrics import QUANTILE_ACCURACY
 from stationcast.operators.scoring import served_linear_baseline, served_rain_baseline
 from stationcast.operators.stations import stations_by_code
-from stationcast.tables import read_table
+from stationcast.tables import read_table, stored_once
 
 # Relative standard deviation of the distinct-count sketch; 5 standard
 # deviations stay within 5% of the exact count.
@@ -23,8 +23,16 @@ def requests_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The at-least-once log collapsed to one row per request."""
-    return req.dedupe_requests(requests_log(spark, base_dir))
+    """The at-least-once log collapsed to one row per request.
+
+    Written once per version of the log and read back by every request job,
+    so the log is shuffled for deduplication once, not once per report.
+    """
+    path = stored_once(
+        spark, base_dir, "distinct-requests", ("condition_requests",),
+        lambda: req.dedupe_requests(requests_log(spark, base_dir)),
+    )
+    return spark.read.parquet(path)
 
 
 def fill_request_defaults(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,44 @@ def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
 def fresh_output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """A new, unused folder for one run's output, so no earlier output is ever replaced."""
     return output_path(spark, base_dir, *parts, f"run-{uuid.uuid4().hex[:16]}")
+
+
+def table_signature(spark: SparkSession, path: str) -> str:
+    """A digest of every file under ``path`` with its size and modification time."""
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    entries = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
+
+
+def stored_once(
+    spark: SparkSession,
+    base_dir: str,
+    label: str,
+    inputs: tuple[str, ...],
+    build: Callable[[], DataFrame],
+    partition_by: tuple[str, ...] = (),
+) -> str:
+    """Folder of ``build()`` written once per version of the ``inputs`` tables.
+
+    The version is a signature of the input tables' file listings.  A
+    committed attempt (Spark wrote ``_SUCCESS``) is reused; otherwise the
+    table is built and written to a new attempt folder, so a stopped write
+    is never read and nothing is replaced.
+    """
+    signature = "-".join(table_signature(spark, table_path(base_dir, t)) for t in inputs)
+    root = output_path(spark, base_dir, label, hashlib.sha1(signature.encode("utf-8")).hexdigest()[:20])
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    committed = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
+    if committed:
+        return committed[0]
+    target = f"{root}/attempt={uuid.uuid4().hex[:12]}"
+    build().write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return target
