@@ -24,7 +24,7 @@ from stationcast.tables import output_path, read_table
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged current-observation table, derived lazily."""
+    """The merged current-observation table, computed from the stored observations (not written)."""
     return current_observations(observations(spark, base_dir), read_table(spark, base_dir, "file_deliveries"))
 
 

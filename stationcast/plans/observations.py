@@ -1,9 +1,11 @@
 """Jobs over the typed observation table ingested from station export lines.
 
 Each job takes a session and the folder holding the input tables and
-returns a DataFrame.  The observation table is re-derived lazily from
-``export_lines`` (one scan, a broadcast of the per-file header positions,
-no shuffle), so every job grows with the whole line table.
+returns a DataFrame.  The export lines are parsed in one scan (a broadcast
+of the per-file header positions, no shuffle) and written as the typed
+observation and reject tables once per version of the line table; the jobs
+then read those tables, so each grows with the whole line table without
+parsing it again.
 """
 
 from __future__ import annotations
