@@ -20,12 +20,24 @@ from stationcast.operators.merge import (
 )
 from stationcast.operators.metrics import approx_quantiles
 from stationcast.plans.observations import INGESTED_OBSERVATIONS_SQL, observations
-from stationcast.tables import output_path, read_table
+from stationcast.tables import output_path, read_table, stored_once
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged current-observation table, computed from the stored observations (not written)."""
-    return current_observations(observations(spark, base_dir), read_table(spark, base_dir, "file_deliveries"))
+    """The merged current-observation table for the reports.
+
+    Computed from the stored observations and written once per version of
+    the line table and the delivery log, so the coverage, missing-hours,
+    profile and quantile reports share one shuffle.
+    """
+    path = stored_once(
+        spark,
+        base_dir,
+        "current-snapshot",
+        ("export_lines", "file_deliveries"),
+        lambda: current_observations(observations(spark, base_dir), read_table(spark, base_dir, "file_deliveries")),
+    )
+    return spark.read.parquet(path)
 
 
 def upsert_current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
