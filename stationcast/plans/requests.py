@@ -90,10 +90,11 @@ def request_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_request_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct feature combinations per normalised station code.
 
-    Repeats of a request are identical rows, so they cannot add a
-    combination; the sketch runs on the raw log without deduplicating.
+    Each request counts once (repeats are identical rows and could not add
+    a combination anyway); the sketch reads the stored deduplicated log and
+    merges per-task sketches, so the dominant station is combined map-side.
     """
-    r = requests_log(spark, base_dir)
+    r = dedupe_requests(spark, base_dir)
     return r.groupBy(req.normalise_station_code(F.col("station_code")).alias("station_code")).agg(
         F.approx_count_distinct(req.condition_tuple(r), DISTINCT_RSD).alias("conditions")
     )
