@@ -106,4 +106,4 @@ def stored_once(
         return committed[0]
     target = f"{root}/attempt={uuid.uuid4().hex[:12]}"
     build().write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
-    return target
+    return fs.makeQualified(sc._jvm.org.apache.hadoop.fs.Path(target)).toString()

@@ -152,3 +152,18 @@ def test_header_index_is_reused_and_tracks_table_versions(spark, tmp_path, sf000
     lines.limit(10).write.mode("append").parquet(str(base / "export_lines.parquet"))
     assert table_signature(spark, str(base / "export_lines.parquet")) != before
     assert header_index(spark, str(base)).inputFiles() != first.inputFiles()
+
+
+def test_stored_once_skips_a_failed_attempt_and_reuses_a_committed_one(spark, tmp_path, sf0001):
+    from stationcast.tables import stored_once
+
+    base = str(tmp_path / "tables")
+    spark.read.parquet(table_path(sf0001, "stations")).write.parquet(f"{base}/stations.parquet")
+    failing = spark.range(4).select(
+        F.when(F.col("id") == 2, F.raise_error(F.lit("stopped mid-write"))).otherwise(F.col("id")).alias("id")
+    )
+    with pytest.raises(Exception, match="stopped mid-write"):
+        stored_once(spark, base, "probe", ("stations",), lambda: failing)
+    path = stored_once(spark, base, "probe", ("stations",), lambda: spark.range(4))
+    assert spark.read.parquet(path).count() == 4
+    assert stored_once(spark, base, "probe", ("stations",), lambda: failing) == path
