@@ -57,11 +57,11 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """
     path = F.when(F.col("parent").isNull(), F.array("turn")).otherwise(F.array("parent", "turn"))
     current = stored(messages.select("conv_id", "turn", F.col("parent").alias("next"), path.alias("path")), "reply-paths")
-    while current.filter("next is not null").limit(1).count():
+    while (growing := current.filter("next is not null")).limit(1).count():
         earlier = current.select("conv_id", F.col("turn").alias("next"), F.col("next").alias("further"), F.col("path").alias("head"))
-        joined = current.join(earlier, ["conv_id", "next"], "left")
-        whole = F.coalesce(F.concat("head", F.slice("path", F.lit(2), F.size("path"))), "path")
-        current = stored(joined.select("conv_id", "turn", F.col("further").alias("next"), whole.alias("path")), "reply-paths")
+        longer = F.concat("head", F.slice("path", F.lit(2), F.size("path"))).alias("path")
+        joined = growing.join(earlier, ["conv_id", "next"]).select("conv_id", "turn", F.col("further").alias("next"), longer)
+        current = stored(current.filter("next is null").unionByName(joined), "reply-paths")
     return current.select("conv_id", "turn", "path")
 
 
