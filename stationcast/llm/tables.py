@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationcast.tables import work_root
 
@@ -18,3 +19,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{work_root(df.sparkSession)}/stationcast-tables/{label}-{uuid.uuid4().hex[:16]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drawn_rows(df: DataFrame, key: str, n: int) -> DataFrame:
+    """About ``n`` rows chosen by a hash of their key, or all if there are no more; reruns draw the same."""
+    total = df.count()
+    if total <= n:
+        return df
+    place = F.pmod(F.xxhash64(F.lit("draw"), key), F.lit(1 << 40))
+    return df.filter(place < int(n / total * (1 << 40)))

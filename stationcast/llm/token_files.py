@@ -26,6 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
+from stationcast.llm.tables import drawn_rows
 from stationcast.llm.word_bpe import word_encoder
 from stationcast.tables import fresh_output_path, read_table
 
@@ -76,13 +77,13 @@ def packer_for(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def train_dictionary(documents: DataFrame, tokenizer_file: str, end_id: int, key: str, text: str) -> bytes:
-    """A dictionary for the id arrays of ``DICTIONARY_DOCUMENTS`` documents drawn by a hash of the key.
+    """A dictionary for the id arrays of about ``DICTIONARY_DOCUMENTS`` documents drawn by a hash of the key.
 
     Empty when the sample is too small to train one.
     """
-    drawn = documents.select(text, F.xxhash64(key).alias("draw")).orderBy("draw").limit(DICTIONARY_DOCUMENTS)
-    ids = drawn.select(F.substring(encode_udf(tokenizer_file, end_id)(text), 1, 4 * DICTIONARY_BYTES).alias("ids"))
-    samples = [bytes(row.ids) for row in ids.collect()]
+    drawn = drawn_rows(documents.select(key, text), key, DICTIONARY_DOCUMENTS)
+    ids = drawn.select(F.substring(encode_udf(tokenizer_file, end_id)(text), 1, DICTIONARY_BYTES).alias("ids"))
+    samples = sorted(bytes(row.ids) for row in ids.collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:

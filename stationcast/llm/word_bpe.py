@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,9 @@ from tokenizers import Tokenizer
 #: What the tokenizer treats as a word of its own besides runs of letters.
 MARKS = r"('s|'t|'re|'ve|'m|'ll|'d|\pN|[^\s\pZ\x{85}\pL\pN]+)"
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+#: Texts are encoded so many bytes at a time; a longer text is encoded alone.
+SLICE_BYTES = 8 << 20
 
 
 def byte_characters() -> dict[int, str]:
@@ -35,6 +38,18 @@ def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[n
     return values[np.arange(ends[-1]) + np.repeat(offsets[rows] - ends[:-1], lengths)], ends
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about ``SLICE_BYTES``, as large strings without nulls."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield texts[first:last]
+        first = last
+
+
 def composed(texts: pa.Array) -> pa.Array:
     """Unicode's composed form (NFC), which text without characters from U+0300 on already has."""
     rare = pc.match_substring_regex(texts, r"[^\x00-\x{2FF}]")
@@ -62,9 +77,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as the library gives them for the whole text; none for null."""
+        return [ids for part in slices(texts) for ids in self.encode_slice(part)]
+
+    def encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         split = pc.ascii_split_whitespace(texts)
         chunks = split.flatten().dictionary_encode()
         plain = pc.utf8_lower(pc.replace_substring(composed(chunks.dictionary), "\u0130", "i\u0307"))
