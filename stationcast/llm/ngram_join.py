@@ -8,7 +8,7 @@ in the group at all bounds its overlap with every member, and only groups that
 pass are opened and compared member by member with exact counts.
 
 Two documents at the least similarity are compared unless fewer than
-``LEAST_KEYS`` of their keys agree, which happens once in several million
+``LEAST_KEYS`` of their keys agree, which happens once in two million
 pairs; then other members of their group still connect most of them.
 """
 
@@ -30,8 +30,8 @@ from stationcast.tables import read_table
 
 #: Documents link when ``100 * intersection >= LEAST_PERCENT * union``.
 LEAST_PERCENT = 80
-KEYS = 48
-HASHES_PER_KEY = 5
+KEYS = 96
+HASHES_PER_KEY = 8
 LEAST_KEYS = 2
 #: Members of a group, and documents compared with it, in one task.
 GROUP_DOCUMENTS = 256
@@ -109,12 +109,12 @@ class GroupMatrix:
 
 
 def links_with_group(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect each asked document with all members it is similar to.
+    """Links that connect the members of a group, and each asked document, with all members they are similar to.
 
     Members already connected among themselves need one such link only.
     """
     links = []
-    if len(group) and len(asked):
+    if len(group):
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         matrix, ids = GroupMatrix(sets), group["id"].to_numpy()
         part = np.arange(len(ids))
@@ -124,16 +124,16 @@ def links_with_group(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
             part[np.isin(part, near)] = near[0]
         for key, shingles in zip(asked["id"], asked["shingles"], strict=True):
             near = matrix.linked(np.frombuffer(shingles, np.uint64))
-            links += [(key, ids[p]) for p in np.unique(part[near]) if key != ids[p]]
+            links += [(key, ids[p]) for p in np.unique(part[near])]
     return pd.DataFrame(links, columns=["a", "b"])
 
 
 def similar_groups(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of documents that share keys, and the documents to compare with each group.
 
-    Returns ``(id, group)`` and ``(id, group)``; a document belongs to one
-    group, the one of its most common key, and is asked of every group with
-    which it shares enough keys.
+    Returns ``(id, group)`` twice.  A document belongs to one group, that of
+    its most common key.  Of two groups whose members share enough keys, the
+    documents of the one are asked of the other.
     """
     lists = originals.select("id", F.explode("keys").alias("key"))
     common = lists.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
@@ -142,9 +142,9 @@ def similar_groups(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts = F.ceil(F.col("home.n") / GROUP_DOCUMENTS)
     group = F.xxhash64("home.key", F.pmod(F.xxhash64("id"), parts))
     groups = stored(homes.select("id", group.alias("group")), "groups")
-    in_groups = shared.select("id", "key").join(groups, "id")
-    present = in_groups.groupBy("key", "group").agg(F.count("*").alias("members"), F.min("id").alias("member"))
-    meetings = shared.select("id", "key").join(present, "key").filter("members > 1 or member != id")
+    placed = stored(shared.select("id", "key").join(groups.withColumnRenamed("group", "own"), "id"), "placed-keys")
+    present = placed.select("key", F.col("own").alias("group")).distinct()
+    meetings = placed.join(present, "key").filter("own > group")
     asked = meetings.groupBy("id", "group").agg(F.count("*").alias("keys")).filter(F.col("keys") >= LEAST_KEYS)
     return groups, asked.select("id", "group")
 
@@ -165,11 +165,15 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     originals = found.join(copies.select(F.col("original").alias("id"), "copy_of"), ["id", "copy_of"], "left_semi")
     groups, asked = similar_groups(originals.dropDuplicates(["id", "copy_of"]))
     asked = stored(asked, "asked")
-    involved = asked.select("id").union(groups.join(asked.select("group").distinct(), "group").select("id")).distinct()
+    members = groups.groupBy("group").agg(F.count("*").alias("members"))
+    crowds = members.join(asked.groupBy("group").agg(F.count("*").alias("asked")), "group", "left")
+    blocks = F.greatest(F.lit(1), F.ceil(F.coalesce("asked", F.lit(0)) / BLOCK_DOCUMENTS)).cast("long")
+    crowds = stored(crowds.filter("members > 1 or asked > 0").select("group", blocks.alias("blocks")), "crowds")
+    involved = groups.join(crowds, "group").select("id").union(asked.select("id")).distinct()
     sets = texts.join(involved, "id", "left_semi").mapInArrow(shingle_rows, "id long, shingles binary")
     sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
-    crowds = asked.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    members = groups.join(crowds, "group").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = groups.join(crowds, "group").withColumn("block", every_block)
     members = members.select("id", "group", "block").join(sets, "id")
     queries = asked.join(crowds, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     queries = queries.select("id", "group", "block").join(sets, "id")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2
 
-from stationcast.llm.word_bpe import gather
+from stationcast.llm.word_bpe import gather, slices
 from stationcast.tables import read_table
 
 MARK = "\u2581"
@@ -35,7 +35,7 @@ UNIGRAM, BPE = 1, 2
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Marked words of a text in which spaces stand together.
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -138,9 +138,12 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text; none for null and empty texts."""
+        parts = [self.encode_slice(part) for part in slices(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    def encode_slice(self, texts: pa.Array) -> pa.Array:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         # Single spaces split a text into words that all carry one mark.
         uneven = pc.match_substring_regex(texts, f"^ |  |{MARK}|^$")
         split = pc.split_pattern(pc.if_else(uneven, "", texts), " ")

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructType
 
+from stationcast.llm.tables import drawn_rows
 from stationcast.tables import read_table
 
-#: At most so many labelled documents are drawn for training, by a hash of their key.
+#: About so many labelled documents are drawn for training, by a hash of their key.
 TRAINING_DOCUMENTS = 8_000
 #: Features are the first letters of words, so many of them.
 STARTS = (4, 5)
@@ -97,7 +98,7 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         # Slope of the log-likelihood by each document's log chance of being clean.
         slope = np.where(toxic == 1, np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), -1.0)
         by_sentence = slope[document] * p
-        gradient = np.append(np.bincount(columns, by_sentence[rows], len(known)), by_sentence.sum()) / len(texts)
+        gradient = np.append(np.bincount(columns, by_sentence[rows], len(known)), by_sentence.sum()) / max(1, len(texts))
         gradient[:-1] -= RIDGE * weights
         moment = 0.9 * moment + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
@@ -107,11 +108,11 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(dict(zip(known, weights.tolist(), strict=True)), float(constant))
 
 
-def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
-    """Train on at most ``TRAINING_DOCUMENTS`` labelled rows; rows without a text or label are left out."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).alias("toxic"), F.xxhash64(key).alias("draw"))
-    drawn = rows.dropna(subset=["text", "toxic"]).orderBy("draw", "text").limit(TRAINING_DOCUMENTS).collect()
-    return train([row.text for row in drawn], np.array([int(row.toxic == 1) for row in drawn]))
+def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
+    """Train on a bounded table of labelled rows; rows without a text or label are left out."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).alias("toxic")).dropna().collect()
+    rows = sorted((row.text, int(row.toxic == 1)) for row in rows)
+    return train([t for t, _ in rows], np.array([label for _, label in rows], int))
 
 
 def score_text(text: str | None, model: ToxicityModel) -> tuple[float, int, int]:
@@ -151,10 +152,11 @@ def held_out(key: Column) -> Column:
 
 
 def model_for(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model of a corpus, trained on the labels that are not held out."""
+    """The model of a corpus, trained on about ``TRAINING_DOCUMENTS`` of the labels that are not held out."""
     labels = labels.select(F.col("doc_id").alias("labelled_id"), "toxic").filter(~held_out(F.col("labelled_id")))
+    drawn = F.broadcast(drawn_rows(labels, "labelled_id", TRAINING_DOCUMENTS))
     texts = documents.select("doc_id", "text")
-    return fit_toxicity(texts.join(labels, texts.doc_id == labels.labelled_id))
+    return fit_toxicity(texts.join(drawn, texts.doc_id == drawn.labelled_id))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
