@@ -2,7 +2,7 @@
 
 Documents with the same set of shingles count as one.  The others get keys,
 each made of a few minimum hashes, that similar sets mostly share.  Documents
-that meet under a key are put into groups of bounded size.  A task holds a group as
+that share a key are put into groups of bounded size.  A task holds a group as
 a matrix of its shingles by its members: how many of a document's shingles occur
 in the group at all bounds its overlap with every member, and only groups that
 pass are opened and compared member by member with exact counts.
@@ -128,12 +128,10 @@ def links_with_group(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def similar_groups(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups of documents that share keys, and the documents to compare with each group.
+def grouped_keys(originals: DataFrame) -> DataFrame:
+    """The keys that several documents have: ``(id, key, group)``, a row for each document and key.
 
-    Returns ``(id, group)`` twice.  A document belongs to one group, that of
-    its most common key.  Of two groups whose members share enough keys, the
-    documents of the one are asked of the other.
+    A document belongs to one group, that of its most common key.
     """
     lists = originals.select("id", F.explode("keys").alias("key"))
     common = lists.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
@@ -141,12 +139,54 @@ def similar_groups(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
     homes = shared.groupBy("id").agg(F.max(F.struct("n", "key")).alias("home"))
     parts = F.ceil(F.col("home.n") / GROUP_DOCUMENTS)
     group = F.xxhash64("home.key", F.pmod(F.xxhash64("id"), parts))
-    groups = stored(homes.select("id", group.alias("group")), "groups")
-    placed = stored(shared.select("id", "key").join(groups.withColumnRenamed("group", "own"), "id"), "placed-keys")
-    present = placed.select("key", F.col("own").alias("group")).distinct()
-    meetings = placed.join(present, "key").filter("own > group")
+    return stored(shared.select("id", "key").join(homes.select("id", group.alias("group")), "id"), "placed-keys")
+
+
+def first_visits(placed: DataFrame) -> DataFrame:
+    """The first document of every key, to be compared with all groups that have the key (``id, group``)."""
+    firsts = placed.groupBy("key").agg(F.min(F.struct("id", "group")).alias("first"))
+    present = placed.select("key", "group").distinct()
+    visits = present.join(firsts, "key").filter("group != first.group")
+    return visits.select("first.id", "group").distinct()
+
+
+def open_questions(placed: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents that share enough keys with a group but are not yet connected with all of it (``id, group``).
+
+    The documents of a small component ask the groups of a larger one.  So a
+    large component, whose documents share most keys, is never compared with itself.
+    """
+    known = placed.select("id").distinct().join(components, F.col("id") == F.col("node"), "left")
+    known = known.select("id", F.coalesce("component_id", "id").alias("component_id"))
+    sizes = known.groupBy("component_id").agg(F.count("*").alias("size"))
+    ranks = known.join(sizes, "component_id").select("id", F.struct("size", "component_id").alias("rank"))
+    ranked = stored(placed.join(ranks, "id"), "ranked-keys")
+    present = ranked.groupBy("key", "group").agg(F.max("rank").alias("highest"))
+    largest = present.groupBy("key").agg(F.max("highest").alias("largest"))
+    asking = ranked.join(largest, "key").filter("rank < largest").select("id", "key", "rank", F.col("group").alias("own"))
+    meetings = asking.join(present, "key").filter("own != group and rank < highest")
     asked = meetings.groupBy("id", "group").agg(F.count("*").alias("keys")).filter(F.col("keys") >= LEAST_KEYS)
-    return groups, asked.select("id", "group")
+    return asked.select("id", "group")
+
+
+def group_links(groups: DataFrame, asked: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a, b``) within each group and between it and the documents asked about it.
+
+    A group that many documents ask about is compared with them in blocks.
+    """
+    members = groups.groupBy("group").agg(F.count("*").alias("members"))
+    crowds = members.join(asked.groupBy("group").agg(F.count("*").alias("asked")), "group", "left")
+    blocks = F.greatest(F.lit(1), F.ceil(F.coalesce("asked", F.lit(0)) / BLOCK_DOCUMENTS)).cast("long")
+    crowds = stored(crowds.filter("members > 1 or asked > 0").select("group", blocks.alias("blocks")), "crowds")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = groups.join(crowds, "group").withColumn("block", every_block)
+    members = members.select("id", "group", "block").join(sets, "id")
+    queries = asked.join(crowds, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    queries = queries.select("id", "group", "block").join(sets, "id")
+    queries = queries.toDF(*queries.columns)
+    by = ["group", "block"]
+    links = members.groupBy(by).cogroup(queries.groupBy(by)).applyInPandas(links_with_group, "a long, b long")
+    return stored(links, "document-links")
 
 
 def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -163,28 +203,19 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     copies = found.filter("id is not null and n > 0").groupBy("copy_of").agg(F.min("id").alias("original"))
     copies = stored(copies, "originals")
     originals = found.join(copies.select(F.col("original").alias("id"), "copy_of"), ["id", "copy_of"], "left_semi")
-    groups, asked = similar_groups(originals.dropDuplicates(["id", "copy_of"]))
-    asked = stored(asked, "asked")
-    members = groups.groupBy("group").agg(F.count("*").alias("members"))
-    crowds = members.join(asked.groupBy("group").agg(F.count("*").alias("asked")), "group", "left")
-    blocks = F.greatest(F.lit(1), F.ceil(F.coalesce("asked", F.lit(0)) / BLOCK_DOCUMENTS)).cast("long")
-    crowds = stored(crowds.filter("members > 1 or asked > 0").select("group", blocks.alias("blocks")), "crowds")
-    involved = groups.join(crowds, "group").select("id").union(asked.select("id")).distinct()
-    sets = texts.join(involved, "id", "left_semi").mapInArrow(shingle_rows, "id long, shingles binary")
+    placed = grouped_keys(originals.dropDuplicates(["id", "copy_of"]))
+    groups = stored(placed.select("id", "group").distinct(), "groups")
+    sets = texts.join(groups, "id", "left_semi").mapInArrow(shingle_rows, "id long, shingles binary")
     sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = groups.join(crowds, "group").withColumn("block", every_block)
-    members = members.select("id", "group", "block").join(sets, "id")
-    queries = asked.join(crowds, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    queries = queries.select("id", "group", "block").join(sets, "id")
-    queries = queries.toDF(*queries.columns)
-    by = ["group", "block"]
-    links = members.groupBy(by).cogroup(queries.groupBy(by)).applyInPandas(links_with_group, "a long, b long")
-    components = connected_components(stored(links, "document-links"))
+    # Most documents of a large component are connected by the first links; the second ones complete them.
+    links = group_links(groups, stored(first_visits(placed), "visits"), sets)
+    asked = stored(open_questions(placed, connected_components(links)), "asked")
+    links = links.unionByName(group_links(groups.join(asked, "group", "left_semi"), asked, sets))
+    components = connected_components(links)
     # Equal sets belong to the component of the first document with that set.
-    classes = copies.select("original").join(components, F.col("original") == F.col("node"), "left")
-    classes = classes.select("original", F.coalesce("component_id", "original").alias("component_id"))
-    joined = found.select("id", "n", "copy_of").join(copies, "copy_of", "left").join(classes, "original", "left")
+    classes = copies.join(components, F.col("original") == F.col("node"), "left")
+    classes = classes.select("copy_of", F.coalesce("component_id", "original").alias("component_id"))
+    joined = found.select("id", "n", "copy_of").join(classes, "copy_of", "left")
     return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 

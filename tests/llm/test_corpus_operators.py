@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stationcast.llm import ngram_join
 from stationcast.llm.components import connected_components
 from stationcast.llm.mixing import document_mix, mix_sources
 from stationcast.llm.ngram_join import link_documents
@@ -55,7 +56,7 @@ def test_mix_shares_by_weight_and_reshares_what_full_sources_leave(spark):
     docs = spark.createDataFrame([*docs, (None, "b", None, 0), (7, "b", "", 0)], "doc_id long, source string, text string, copies int")
     rows = mix_sources(docs).collect()
     # 1530 words: source a is full at 40, b and null share the rest 2 to 1, where b is full at 1000.
-    assert {round(r.target) for r in rows} == {40, 993, 497} or {round(r.target) for r in rows} == {40, 1000, 490}
+    assert {round(r.target) for r in rows} == {40, 993, 497}
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
     assert mix_sources(docs.limit(0)).count() == 0
 
@@ -127,6 +128,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert link_near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_one_large_family_over_many_groups_is_linked_whole(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "GROUP_DOCUMENTS", 16)
+    rng = random.Random(8)
+    start = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(240):
+        # Some copies stray so far that they link with a part of the family only, or with nothing.
+        copy = list(rng.choice([start, start, *(t.split() for t in texts[-20:])]))
+        for _ in range(rng.randrange(5)):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(9999)}"
+        texts.append(" ".join(copy))
+    sets = [shingle_set(t) for t in texts]
+    links = [(a, b) for a, b in combinations(range(240), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in link_documents(docs).collect()} == components_of(range(240), links)
+
+
 def test_top_products_equal_brute_force_with_ties(spark):
     rng = np.random.default_rng(4)
     points = rng.integers(-3, 4, (400, 6))
