@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2
 
-from stationcast.llm.word_bpe import gather, slices
+from stationcast.llm.word_bpe import gather, runs, slices
 from stationcast.tables import read_table
 
 MARK = "\u2581"
@@ -36,6 +36,8 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Id lists are decoded so many ids at a time; a longer list is decoded alone.
+SLICE_IDS = 1 << 20
 #: Marked words of a text in which spaces stand together.
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -166,6 +168,11 @@ class PieceModel:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each id list, without the space that marks its first word."""
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        parts = [self.decode_slice(ids[first:last]) for first, last in runs(lengths, SLICE_IDS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def decode_slice(self, ids: pa.Array) -> pa.Array:
         rows = pc.fill_null(ids.flatten(), self.unknown).to_numpy(zero_copy_only=False)
         flat, ends = gather(self.piece_bytes, self.piece_ends, rows)
         lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)

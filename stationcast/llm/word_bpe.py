@@ -38,16 +38,22 @@ def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[n
     return values[np.arange(ends[-1]) + np.repeat(offsets[rows] - ends[:-1], lengths)], ends
 
 
+def runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Split rows into runs whose sizes add up to at most ``most``; a larger row is a run of its own."""
+    ends = np.cumsum(sizes)
+    first = 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield first, last
+        first = last
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in runs of about ``SLICE_BYTES``, as large strings without nulls."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    first = 0
-    while first < len(texts):
-        before = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+    for first, last in runs(pc.binary_length(texts).to_numpy(zero_copy_only=False), SLICE_BYTES):
         yield texts[first:last]
-        first = last
 
 
 def composed(texts: pa.Array) -> pa.Array:
