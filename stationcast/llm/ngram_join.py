@@ -33,8 +33,10 @@ LEAST_PERCENT = 80
 KEYS = 96
 HASHES_PER_KEY = 8
 LEAST_KEYS = 2
-#: Members of a group, and documents compared with it, in one task.
-GROUP_DOCUMENTS = 256
+#: About so many members, with so many shingles in all, make up a group.
+GROUP_DOCUMENTS = 1_024
+GROUP_SHINGLES = 1 << 20
+#: Documents compared with a group in one task.
 BLOCK_DOCUMENTS = 2_048
 #: Shingles whose minimum hashes are taken at once.
 CHUNK_SHINGLES = 1 << 15
@@ -129,22 +131,27 @@ def links_with_group(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
 
 
 def grouped_keys(originals: DataFrame) -> DataFrame:
-    """The keys that several documents have: ``(id, key, group)``, a row for each document and key.
+    """The keys that several documents have: ``(id, key, group, weight)``, a row for each document and key.
 
-    A document belongs to one group, that of its most common key.
+    A document belongs to one group, that of its most common key.  The more
+    common all its keys are, the greater is its weight.
     """
-    lists = originals.select("id", F.explode("keys").alias("key"))
-    common = lists.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    lists = originals.select("id", F.col("n").alias("shingles"), F.explode("keys").alias("key"))
+    common = lists.groupBy("key").agg(F.count("*").alias("n"), F.sum("shingles").alias("total")).filter("n > 1")
     shared = stored(lists.join(common, "key"), "shared-keys")
-    homes = shared.groupBy("id").agg(F.max(F.struct("n", "key")).alias("home"))
-    parts = F.ceil(F.col("home.n") / GROUP_DOCUMENTS)
+    homes = shared.groupBy("id").agg(F.max(F.struct("n", "key", "total")).alias("home"), F.sum("n").alias("weight"))
+    parts = F.ceil(F.greatest(F.col("home.n") / GROUP_DOCUMENTS, F.col("home.total") / GROUP_SHINGLES))
     group = F.xxhash64("home.key", F.pmod(F.xxhash64("id"), parts))
-    return stored(shared.select("id", "key").join(homes.select("id", group.alias("group")), "id"), "placed-keys")
+    return stored(shared.select("id", "key").join(homes.select("id", group.alias("group"), "weight"), "id"), "placed-keys")
 
 
 def first_visits(placed: DataFrame) -> DataFrame:
-    """The first document of every key, to be compared with all groups that have the key (``id, group``)."""
-    firsts = placed.groupBy("key").agg(F.min(F.struct("id", "group")).alias("first"))
+    """The most typical document of every key, to be compared with all groups that have the key (``id, group``).
+
+    It has the greatest weight.  Copies that differ from each other by many
+    edits differ less from the one in their middle, which so connects them.
+    """
+    firsts = placed.groupBy("key").agg(F.max(F.struct("weight", "id", "group")).alias("first"))
     present = placed.select("key", "group").distinct()
     visits = present.join(firsts, "key").filter("group != first.group")
     return visits.select("first.id", "group").distinct()
