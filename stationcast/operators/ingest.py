@@ -54,7 +54,7 @@ def parse_exports_with_headers(
 ) -> tuple[DataFrame, DataFrame]:
     """All data lines parsed (``reason`` null for good observations), and the header table.
 
-    With ``check_headers`` a file whose header lacks a required name stops
+    With ``check_headers`` a file whose header lacks a required name, or is absent, stops
     the job with an error naming it, before any line is parsed.
 
     ``headers`` may be a stored header table covering these lines (see
@@ -66,9 +66,9 @@ def parse_exports_with_headers(
     if headers is None:
         work_root(export_lines.sparkSession)
         headers = file_headers(export_lines).checkpoint(eager=True)
-    files, bad = header_stats(headers)
-    if check_headers and bad:
-        raise_for_bad_headers(headers)
+    files, _ = header_stats(headers)
+    if check_headers:
+        raise_for_bad_headers(export_lines, headers)
     parsed = parsed_data_lines(
         export_lines, headers, max_broadcast_files, broadcast_headers=files <= max_broadcast_files
     )

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from stationcast.functions.times import hours_in_month, start_of_month
 from stationcast.operators.merge import (
     CURRENT_COLUMNS,
-    CurrentTable,
     current_observations,
-    file_first_arrival,
-    with_file_rank,
 )
 from stationcast.operators.metrics import approx_quantiles
 from stationcast.plans.observations import INGESTED_OBSERVATIONS_SQL, observations
-from stationcast.tables import output_path, read_table, stored_once
+from stationcast.tables import read_table, stored_once
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,14 +40,10 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge all ingested files into the written current-observation table.
 
-    The merge is a maximum over a total order of candidate rows, so running
-    it again over the same input commits an identical version.
+    The table belongs to one version of its inputs, so rows of files that
+    changed or went away are not carried over from an earlier version.
     """
-    ranked = with_file_rank(
-        observations(spark, base_dir), file_first_arrival(read_table(spark, base_dir, "file_deliveries"))
-    )
-    table = CurrentTable(spark, output_path(spark, base_dir, "current_observations"))
-    return table.merge(ranked).select(*CURRENT_COLUMNS)
+    return current(spark, base_dir).select(*CURRENT_COLUMNS)
 
 
 def station_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

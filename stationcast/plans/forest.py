@@ -2,15 +2,14 @@
 
 ``train_temperature_forest`` splits the observations 80/20 by key hash, fits
 the forest on the training side, saves the model and writes the holdout
-predictions.  The other jobs reuse the model and predictions that training
-wrote in the same session, so the forest is fitted once per input folder.
+predictions.  The other jobs reuse the latest model and predictions that
+training wrote for the same version of the line table, also in later sessions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from stationcast.operators.sampling import assign_split
 from stationcast.operators.scoring import FEATURES, linear_baseline, rain_baseline, truncate_toward_zero
 from stationcast.plans.observations import OBSERVATION_KEY, observations
 from stationcast.plans.requests import dedupe_requests as distinct_requests
-from stationcast.tables import fresh_output_path
+from stationcast.tables import committed_folders, fresh_output_path, output_path, table_path, table_signature
 
 HOLDOUT_COLUMNS = ("file_path", "line_no", "station_code", "temperature", *FEATURES, "prediction")
 
@@ -33,42 +32,33 @@ class ForestRun:
     holdout_path: str
 
 
-_RUNS: dict[tuple[str, str], ForestRun] = {}
-
-
-def _run_key(spark: SparkSession, base_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, base_dir.rstrip("/")
+def _line_version(spark: SparkSession, base_dir: str) -> str:
+    return table_signature(spark, table_path(base_dir, "export_lines"))
 
 
 def train_forest(spark: SparkSession, base_dir: str) -> ForestRun:
     """Split, fit on the training side, save the model and write holdout predictions.
 
-    The model columns of the split observations are persisted (memory, then
-    disk) while the fit and the holdout scoring run, so the export lines
-    are parsed once; the cache is released when the holdout is written.
+    The holdout is written last, so a run that has it is complete.
     """
-    split = (
-        assign_split(observations(spark, base_dir), OBSERVATION_KEY)
-        .select(*HOLDOUT_COLUMNS[:-1], "side")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        model = rf.fit_forest(split.filter(F.col("side") == "train"))
-        root = fresh_output_path(spark, base_dir, "forest")
-        run = ForestRun(model_path=f"{root}/model", holdout_path=f"{root}/holdout")
-        model.write().save(run.model_path)
-        holdout = split.filter(F.col("side") == "test")
-        rf.predict(model, holdout).select(*HOLDOUT_COLUMNS).write.mode("errorifexists").parquet(run.holdout_path)
-    finally:
-        split.unpersist()
-    _RUNS[_run_key(spark, base_dir)] = run
+    root = fresh_output_path(spark, base_dir, "forest", _line_version(spark, base_dir))
+    run = ForestRun(model_path=f"{root}/model", holdout_path=f"{root}/holdout")
+    split = assign_split(observations(spark, base_dir), OBSERVATION_KEY).select(*HOLDOUT_COLUMNS[:-1], "side")
+    model = rf.fit_forest(split.filter(F.col("side") == "train"))
+    model.write().save(run.model_path)
+    holdout = split.filter(F.col("side") == "test")
+    rf.predict(model, holdout).select(*HOLDOUT_COLUMNS).write.mode("errorifexists").parquet(run.holdout_path)
     return run
 
 
 def forest_run(spark: SparkSession, base_dir: str) -> ForestRun:
-    """The run trained in this session for ``base_dir``, training it first if needed."""
-    run = _RUNS.get(_run_key(spark, base_dir))
-    return run if run is not None else train_forest(spark, base_dir)
+    """The latest run for the present line table of ``base_dir``, training it first if there is none."""
+    runs = output_path(spark, base_dir, "forest", _line_version(spark, base_dir))
+    if not (holdouts := committed_folders(spark, f"{runs}/run-*/holdout")):
+        train_forest(spark, base_dir)
+        holdouts = committed_folders(spark, f"{runs}/run-*/holdout")
+    root = holdouts[-1].removesuffix("/holdout")
+    return ForestRun(model_path=f"{root}/model", holdout_path=holdouts[-1])
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

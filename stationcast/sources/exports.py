@@ -13,6 +13,8 @@ The line table has columns ``file_path string, line_no int, raw binary``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from stationcast.functions.numbers import is_missing, parse_decimal_comma
 from stationcast.functions.text import decode_line, field_at, header_names, is_blank, split_fields, strip_ws
 from stationcast.functions.times import hour_of, month_of, parse_obs_time
 from stationcast.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, join_dimension, salted_join
+from stationcast.tables import work_root
 
 PREAMBLE_LINES = 8
 HEADER_LINE = 9
@@ -137,11 +140,29 @@ def header_stats(headers: DataFrame) -> tuple[int, int]:
     return int(row["files"]), int(row["bad"])
 
 
-def raise_for_bad_headers(headers: DataFrame, sample: int = 20) -> None:
-    """Raise naming (up to ``sample`` of) the files whose header lacks a required name."""
-    bad = headers.filter(~F.col("header_ok")).select("file_path", "missing_headers").limit(sample).collect()
-    detail = "; ".join(f"{r.file_path} lacks {', '.join(r.missing_headers)}" for r in bad)
-    raise ValueError(f"export files with unusable headers: {detail}")
+def unusable_headers(export_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Files with data lines whose header lacks required names or is absent (``file_path, missing_headers``)."""
+    files = export_lines.filter(F.col("line_no") >= FIRST_DATA_LINE).select("file_path").distinct()
+    absent = files.join(headers.select("file_path"), "file_path", "left_anti")
+    every_name = F.array(*[F.lit(h) for h in REQUIRED_HEADERS]).alias("missing_headers")
+    lacking = headers.filter(~F.col("header_ok")).select("file_path", "missing_headers")
+    return lacking.unionByName(absent.select("file_path", every_name))
+
+
+def raise_for_bad_headers(export_lines: DataFrame, headers: DataFrame) -> None:
+    """Raise if any file has an unusable header.
+
+    All such files are written to a table, which the error names beside the first of them.
+    """
+    bad = unusable_headers(export_lines, headers)
+    if bad.isEmpty():
+        return
+    spark = export_lines.sparkSession
+    path = f"{work_root(spark)}/unusable-headers-{uuid.uuid4().hex[:16]}"
+    bad.write.parquet(path)
+    first = spark.read.parquet(path).orderBy("file_path").limit(20).collect()
+    detail = "; ".join(f"{r.file_path} lacks {', '.join(r.missing_headers)}" for r in first)
+    raise ValueError(f"export files with unusable headers, all listed in {path}: {detail}")
 
 
 def bound_fields(

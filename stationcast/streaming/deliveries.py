@@ -4,8 +4,10 @@ The delivery log is read as a stream in ``received_at`` order.  Each
 micro-batch takes the newly delivered files, pulls their lines from the line
 table (a semi-join on the batch's few file paths), parses them exactly as
 the batch ingest does and merges the observations into the versioned
-current-observation table.  Files already ingested are skipped; deliveries
-of files with no lines and rejected lines are written to their own tables.
+current-observation table.  Files already ingested are skipped; rejected lines
+and deliveries of files with no lines are written to their own tables.  Every
+later batch looks for the missing files again, so one that lands after its
+delivery is ingested then.
 
 A batch names its files to the scans as an ``IN`` filter, so a line table
 clustered by file skips all other row groups instead of being read whole.
@@ -16,6 +18,8 @@ changes nothing and a restarted query neither loses nor repeats work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,9 +40,12 @@ REJECT_SCHEMA = "file_path string, line_no int, reason string, raw_text string"
 
 
 class DeliveryIngest:
-    """The tables one delivery-ingest query maintains below ``root``."""
+    """The tables one delivery-ingest query maintains below ``root``.
+
+    ``export_lines`` is called in each batch to read the line table as it is then.
+    """
 
-    def __init__(self, spark: SparkSession, export_lines: DataFrame, root: str, compact_every: int = 20):
+    def __init__(self, spark: SparkSession, export_lines: Callable[[], DataFrame], root: str, compact_every: int = 20):
         self.spark = spark
         self.compact_every = compact_every
         self.export_lines = export_lines
@@ -55,20 +62,23 @@ class DeliveryIngest:
         return table.join(broadcast_if_small(files.select("file_path")), "file_path", "left_semi")
 
     def process_batch(self, deliveries: DataFrame, epoch_id: int) -> None:
-        firsts = deliveries.groupBy("file_path").agg(F.min("received_at").alias("first_received")).persist()
+        deliveries = deliveries.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+        arrivals = deliveries.select("file_path", "received_at").unionByName(
+            self.unlanded.read(UNLANDED_SCHEMA).select("file_path", "received_at")
+        )
+        firsts = arrivals.groupBy("file_path").agg(F.min("received_at").alias("first_received")).persist()
         listed = [r.file_path for r in firsts.select("file_path").limit(MAX_LISTED_FILES + 1).collect()]
         paths = listed if len(listed) <= MAX_LISTED_FILES else None
         done = self._restrict(self.ingested.read(INGESTED_SCHEMA).select("file_path"), paths, firsts)
         new_files = firsts.join(done, "file_path", "left_anti").persist()
         try:
             new_paths = None if paths is None else [r.file_path for r in new_files.select("file_path").collect()]
-            lines = self._restrict(self.export_lines, new_paths, new_files)
-            landed = lines.select("file_path").distinct()
-            unlanded = deliveries.join(
-                broadcast_if_small(new_files.join(landed, "file_path", "left_anti").select("file_path")),
-                "file_path",
-                "left_semi",
-            ).select("delivery_id", "file_path", "station_code", F.col("received_at").cast("timestamp_ntz"))
+            lines = self._restrict(self.export_lines(), new_paths, new_files)
+            landed = new_files.join(lines.select("file_path").distinct(), "file_path", "left_semi").persist()
+            missing = new_files.join(landed, "file_path", "left_anti").select("file_path")
+            unlanded = deliveries.join(broadcast_if_small(missing), "file_path", "left_semi").select(
+                "delivery_id", "file_path", "station_code", "received_at"
+            )
             self.unlanded.write_batch(unlanded, epoch_id)
 
             parsed = parse_exports(lines)
@@ -79,14 +89,13 @@ class DeliveryIngest:
                 epoch_id,
             )
             ranked = parsed.filter(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).join(
-                broadcast_if_small(new_files), "file_path", "inner"
+                broadcast_if_small(landed), "file_path", "inner"
             )
-            self.current.append(ranked.withColumn("first_received", F.col("first_received").cast("timestamp_ntz")))
+            self.current.append(ranked)
             if (epoch_id + 1) % self.compact_every == 0:
                 self.current.compact()
-            self.ingested.write_batch(
-                new_files.select("file_path", F.col("first_received").cast("timestamp_ntz")), epoch_id
-            )
+            self.ingested.write_batch(landed.select("file_path", "first_received"), epoch_id)
+            landed.unpersist()
         finally:
             new_files.unpersist()
             firsts.unpersist()

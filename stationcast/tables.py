@@ -81,6 +81,14 @@ def table_signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write has finished, oldest first."""
+    sc = spark.sparkContext
+    marks = sc._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return [path for _, path in sorted((st.getModificationTime(), st.getPath().getParent().toString()) for st in found)]
+
+
 def stored_once(
     spark: SparkSession,
     base_dir: str,
@@ -99,11 +107,9 @@ def stored_once(
     signature = "-".join(table_signature(spark, table_path(base_dir, t)) for t in inputs)
     root = output_path(spark, base_dir, label, hashlib.sha1(signature.encode("utf-8")).hexdigest()[:20])
     sc = spark.sparkContext
-    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root}/attempt=*/_SUCCESS")
-    fs = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
-    committed = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
-    if committed:
+    if committed := committed_folders(spark, f"{root}/attempt=*"):
         return committed[0]
     target = f"{root}/attempt={uuid.uuid4().hex[:12]}"
     build().write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
-    return fs.makeQualified(sc._jvm.org.apache.hadoop.fs.Path(target)).toString()
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    return path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()

@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -44,19 +43,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
-
-
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def normalise_rows(rows, digits: int = 9):
-    """Rows as a sorted list of tuples, floats rounded, NaN comparable."""
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
