@@ -10,6 +10,9 @@ two points are kept.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Collection
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -26,63 +29,171 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta script source track wbr".split())
+IN_HEAD = frozenset("base head link meta script".split())
 FURNITURE = frozenset("aside button dialog footer form head header menu nav select svg".split())
 #: Words in class, id or role that mark an element as page furniture.
-FURNITURE_NAME = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"""
-    r"""contentinfo|cookies?|footer|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|"""
-    r"""share|sidebar|social|sponsored|widget)(?![a-z])""",
-    re.I,
+FURNITURE_WORDS = (
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|footer|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|popup|promo|related|share|social|sponsored"
 )
+NAMES = r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*"""
+FURNITURE_NAME = re.compile(rf"{NAMES}(?:(?<![a-z])(?:{FURNITURE_WORDS}|sidebar)|(?<![\w-])widget)(?![a-z])", re.I)
+#: Names of the furniture itself.  Others, like "right-sidebar", may also describe the layout of what they wrap.
+OWN_NAME = re.compile(rf"{NAMES}(?<![\w-])(?:(?:{FURNITURE_WORDS}|widget)(?![a-z])|sidebar(?![\w-]))", re.I)
+#: Furniture that may hold article elements of its own, such as readers' comments and teasers.
+OTHER_ARTICLES = re.compile(rf"{NAMES}(?<![\w-])(?:comments?|related)(?![a-z])", re.I)
+#: Elements that a start tag ends if their own end tag is left out, and those it does not look beyond.
+CELLS = frozenset("caption table td th".split())
+TABLE = frozenset(["table"])
+TABLE_PARTS = frozenset("caption colgroup tbody td tfoot th thead tr".split())
+ENDS = {
+    **dict.fromkeys(
+        "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+        "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section table ul".split(),
+        [(frozenset(["p"]), CELLS)],
+    ),
+    **dict.fromkeys(["td", "th"], [(frozenset(["td", "th", "caption"]), TABLE)]),
+    "tr": [(frozenset(["tr", "caption", "colgroup"]), TABLE)],
+    **dict.fromkeys(["tbody", "thead", "tfoot"], [(TABLE_PARTS, TABLE)]),
+    **dict.fromkeys(["option", "optgroup"], [(frozenset(["option"]), frozenset(["select"]))]),
+}
+ENDS["li"] = [(frozenset(["li"]), frozenset(["ul", "ol", "menu", *CELLS])), *ENDS["li"]]
+ENDS["dt"] = ENDS["dd"] = [(frozenset(["dt", "dd"]), frozenset(["dl", *CELLS])), *ENDS["dd"]]
 WINDOW = 3
 #: Without an article element, a stretch counts if its fullest window holds this share of the page's fullest.
 LEAST_SHARE = 0.25
 
 
+class OpenElements:
+    """The elements around the current place, each with the region of the page that it belongs to."""
+
+    def __init__(self) -> None:
+        self.stack = [("", 0)]
+        self.count: defaultdict[str, int] = defaultdict(int)
+
+    def open(self, name: str, region: int) -> None:
+        self.stack.append((name, region))
+        self.count[name] += 1
+
+    def end(self, names: Collection[str], within: Collection[str]) -> bool:
+        """End the innermost element of these names with all in it, unless one of ``within`` lies between."""
+        for name in names:
+            if self.count[name]:
+                break
+        else:
+            return False
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i][0] in names:
+                for name, _ in self.stack[i:]:
+                    self.count[name] -= 1
+                del self.stack[i:]
+                return True
+            if self.stack[i][0] in within:
+                return False
+        return False
+
+
+@lru_cache(maxsize=10_000)
+def region_kind(name: str, attributes: str) -> str:
+    """What an element is to the page: an article, one of three kinds of furniture, or nothing special (empty)."""
+    if name in ("article", "main"):
+        return "article"
+    if name in ("html", "body") or name in VOID:
+        return ""
+    named = attributes and FURNITURE_NAME.search(attributes)
+    if name in ("aside", "footer", "nav") or named and OTHER_ARTICLES.search(attributes):
+        return "other"
+    if name in FURNITURE and name != "form" or named and OWN_NAME.search(attributes):
+        return "furniture"
+    return "layout" if named or name == "form" else ""
+
+
+def skipped_regions(parents: list[int], kinds: list[str], sizes: list[int]) -> list[bool]:
+    """Which regions are page furniture or lie in it.
+
+    An element around an article is no furniture, unless it holds comments or
+    teasers beside an article elsewhere.  Nor is a form, or an element with a
+    name that may describe a layout, if it holds most of the page's text.
+    """
+    sizes, holds_article = list(sizes), [kind == "article" for kind in kinds]
+    in_other, article_elsewhere = [False] * len(kinds), False
+    for i in range(1, len(kinds)):
+        in_other[i] = in_other[parents[i]] or kinds[i] == "other"
+    for i in range(len(kinds) - 1, 0, -1):
+        article_elsewhere |= kinds[i] == "article" and sizes[i] > 0 and not in_other[i]
+        holds_article[parents[i]] |= holds_article[i]
+        if kinds[i] not in ("other", "furniture") or holds_article[i]:
+            sizes[parents[i]] += sizes[i]
+    skipped = [False] * len(kinds)
+    for i in range(1, len(kinds)):
+        wraps = holds_article[i] and not (kinds[i] == "other" and article_elsewhere)
+        wraps |= kinds[i] == "layout" and 2 * sizes[i] > sizes[0]
+        skipped[i] = skipped[parents[i]] or not wraps
+    return skipped
+
+
 def text_lines(html: str) -> tuple[list[str], list[bool]]:
     """The text of each block element in page order, and whether it lies in an article element.
 
-    Text of page furniture is left out, so its lines are empty.
+    Text of page furniture is left out.  Elements without an end tag end where HTML ends them.
     """
-    lines, in_article = [], []
+    lines, places = [], []
     parts: list[str] = []
-    article = 0
-    skipping, depth = "", 0
+    parents, kinds = [0], [""]
+    elements = OpenElements()
 
     def end_line() -> None:
         lines.append(" ".join(unescape("".join(parts)).split()))
-        in_article.append(article > 0)
+        places.append(elements.stack[-1][1])
         parts.clear()
 
-    html = RAW.sub("<hr>", html)
+    html = RAW.sub("<script>", html)
     at = 0
     for tag in TOKEN.finditer(html):
-        if not skipping:
-            parts.append(html[at : tag.start()])
+        text = html[at : tag.start()]
+        if elements.stack[-1][0] == "head" and text.strip():
+            end_line()
+            elements.end(("head",), ())
+        parts.append(text)
         at = tag.end()
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
-        if skipping:
-            if name == skipping:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipping = ""
-            continue
-        if name in INLINE and not FURNITURE_NAME.search(tag[3]):
+        kind = "" if closing else region_kind(name, tag[3])
+        # Inline elements matter only if they are furniture or may end such an element.
+        if name in INLINE and not kind and not elements.count[name]:
             if name == "br":
                 parts.append(" ")
             continue
-        end_line()
-        if name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-        elif not closing and name not in VOID and (name in FURNITURE or FURNITURE_NAME.search(tag[3])):
-            skipping, depth = name, 1
-    if not skipping:
-        parts.append(html[at:])
+        if name not in INLINE or kind or closing:
+            end_line()
+        if closing:
+            elements.end((name,), TABLE if name in TABLE_PARTS else () if name == "table" else CELLS)
+            continue
+        if elements.stack[-1][0] == "head" and name not in IN_HEAD:
+            elements.end(("head",), ())
+        for names, within in ENDS.get(name, ()):
+            while elements.end(names, within):
+                pass
+        if name in VOID or name == "svg" and tag[3].endswith("/"):
+            continue
+        region = elements.stack[-1][1]
+        if kind:
+            parents.append(region)
+            kinds.append(kind)
+            region = len(kinds) - 1
+        elements.open(name, region)
+    parts.append(html[at:])
     end_line()
-    return lines, in_article
+    sizes = [0] * len(kinds)
+    for line, place in zip(lines, places, strict=True):
+        sizes[place] += len(line)
+    skipped, in_article = skipped_regions(parents, kinds, sizes), [False]
+    for parent, kind in zip(parents[1:], kinds[1:], strict=True):
+        in_article.append(in_article[parent] or kind == "article")
+    lines = ["" if skipped[place] else line for line, place in zip(lines, places, strict=True)]
+    return lines, [in_article[place] for place in places]
 
 
 def main_text(html: str | None) -> str:

@@ -107,6 +107,30 @@ def test_main_text_is_the_article_without_page_furniture():
     assert "cookies" not in main_text(plain) and "Reader" not in main_text(plain)
 
 
+#: A made-up paragraph.
+STORY = "<p>" + "Words of the story. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<body class="single right-sidebar"><article>{STORY}</article></body>',
+        f'<body class="single right-sidebar">{STORY}</body>',
+        f'<div class="sidebar-layout"><main>{STORY}</main></div>',
+        f'<article><div class="elementor-widget">{STORY}</div></article>',
+        f'<div class="page has-comments">{STORY}<div id="comments"><p>Reader says</div></div>',
+        f'<article>{STORY}</article><div id="comments"><article>Reader says</article></div>',
+        f'<form id="page">{STORY}<div class="ad">Buy</div></form>',
+        f'<div><p class="notice">We use cookies{STORY}</div>',
+        f'<ul><li class="ad">Buy<li>{STORY}</ul>',
+        f'<table><tr class="ad"><td>Buy<tr><td>{STORY}</table>',
+        f'<head><meta charset="utf-8"><body>{STORY}',
+    ],
+)
+def test_furniture_names_and_left_out_end_tags_never_cost_the_text(page):
+    assert main_text(page) == ("Words of the story. " * 20).strip()
+
+
 def test_pages_without_text_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "", 5), (3, "u", "<nav>x</nav>", 5)], "page_id long, url string, html string, text int")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).collect()] == [("", 0)] * 3
