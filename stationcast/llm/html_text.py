@@ -1,10 +1,11 @@
 """Main text of raw web pages by the distribution of text over lines.
 
-Markup is stripped so that every block element gives one line.  Lines of
-menus, adverts, forms and other page furniture count as empty.  Text lengths
-are summed over a sliding window of lines: where the sums rise from zero the
-text surges, where they fall back to zero it dives, and the lines between the
-two points are kept.
+Markup is stripped so that every block element gives one line, without menus,
+adverts, forms and other page furniture.  An article element holds the main
+text.  On pages without one, the lengths of lines are summed over a sliding
+window, where lines that only link elsewhere count as empty.  Where the sums
+first rise from zero the text surges; all before is a menu without a name, and
+everything after is kept.
 """
 
 from __future__ import annotations
@@ -60,9 +61,10 @@ ENDS = {
 }
 ENDS["li"] = [(frozenset(["li"]), frozenset(["ul", "ol", "menu", *CELLS])), *ENDS["li"]]
 ENDS["dt"] = ENDS["dd"] = [(frozenset(["dt", "dd"]), frozenset(["dl", *CELLS])), *ENDS["dd"]]
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HREF = re.compile(r"\bhref\s*=", re.I)
+WORD = re.compile(r"\w")
 WINDOW = 3
-#: Without an article element, a stretch counts if its fullest window holds this share of the page's fullest.
-LEAST_SHARE = 0.25
 
 
 class OpenElements:
@@ -133,20 +135,24 @@ def skipped_regions(parents: list[int], kinds: list[str], sizes: list[int]) -> l
     return skipped
 
 
-def text_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The text of each block element in page order, and whether it lies in an article element.
+def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
+    """The text of each block element in page order, whether it lies in an article element, and whether it is more than links.
 
-    Text of page furniture is left out.  Elements without an end tag end where HTML ends them.
+    Text of page furniture is left out, headings are always more than links.  Elements without an end tag end where HTML ends them.
     """
-    lines, places = [], []
+    lines, places, more_than_links = [], [], []
     parts: list[str] = []
     parents, kinds = [0], [""]
     elements = OpenElements()
+    in_link = own_words = False
 
     def end_line() -> None:
+        nonlocal in_link, own_words
         lines.append(" ".join(unescape("".join(parts)).split()))
         places.append(elements.stack[-1][1])
+        more_than_links.append(own_words)
         parts.clear()
+        in_link = own_words = False
 
     html = RAW.sub("<script>", html)
     at = 0
@@ -156,6 +162,7 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
             end_line()
             elements.end(("head",), ())
         parts.append(text)
+        own_words = own_words or not in_link and WORD.search(text) is not None
         at = tag.end()
         if not tag[2]:
             continue
@@ -165,6 +172,8 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
         if name in INLINE and not kind and not elements.count[name]:
             if name == "br":
                 parts.append(" ")
+            elif name == "a":
+                in_link = not closing and HREF.search(tag[3]) is not None
             continue
         if name not in INLINE or kind or closing:
             end_line()
@@ -184,7 +193,9 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
             kinds.append(kind)
             region = len(kinds) - 1
         elements.open(name, region)
+        own_words = own_words or name in HEADINGS
     parts.append(html[at:])
+    own_words = own_words or not in_link and WORD.search(html, at) is not None
     end_line()
     sizes = [0] * len(kinds)
     for line, place in zip(lines, places, strict=True):
@@ -193,31 +204,28 @@ def text_lines(html: str) -> tuple[list[str], list[bool]]:
     for parent, kind in zip(parents[1:], kinds[1:], strict=True):
         in_article.append(in_article[parent] or kind == "article")
     lines = ["" if skipped[place] else line for line, place in zip(lines, places, strict=True)]
-    return lines, [in_article[place] for place in places]
+    return lines, [in_article[place] for place in places], more_than_links
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks joined by blank lines; empty for a null, empty or textless page.
 
     References are decoded and white space inside a block becomes one space.
-    A page with an article element is read inside it only, and all its text is
-    kept, however short.
+    A page with an article element is read inside it only.  Otherwise just the
+    links ahead of the text are left out, if they fill a window; links after
+    it may be its sources.  All other text is kept, however short.
     """
     if not html:
         return ""
-    lines, in_article = text_lines(html)
-    marked = any(line and inside for line, inside in zip(lines, in_article, strict=True))
-    if marked:
-        lines = [line if inside else "" for line, inside in zip(lines, in_article, strict=True)]
-    sums = [sum(map(len, lines[i : i + WINDOW])) for i in range(len(lines))]
-    least = 0 if marked else LEAST_SHARE * max(sums)
-    kept, surge = [], 0
-    for dive in range(len(sums) + 1):
-        if dive == len(sums) or not sums[dive]:
-            if max(sums[surge:dive], default=0) > least:
-                kept += [line for line in lines[surge:dive] if line]
-            surge = dive + 1
-    return "\n\n".join(kept)
+    found = [row for row in zip(*text_lines(html), strict=True) if row[0]]
+    article = [line for line, inside, _ in found if inside]
+    if article:
+        return "\n\n".join(article)
+    sizes = [len(line) if own_words else 0 for line, _, own_words in found]
+    sums = (sum(sizes[i : i + WINDOW]) for i in range(len(sizes)))
+    surge = next((i for i, size in enumerate(sums) if size), 0)
+    # The first window with text ends with the line where the text begins, unless it is the page's first.
+    return "\n\n".join(line for line, _, _ in found[surge + WINDOW - 1 if surge else 0 :])
 
 
 @F.pandas_udf(StringType())

@@ -131,6 +131,20 @@ def test_furniture_names_and_left_out_end_tags_never_cost_the_text(page):
     assert main_text(page) == ("Words of the story. " * 20).strip()
 
 
+def test_short_blocks_beside_a_long_one_are_kept():
+    #: Made-up page without an article element, with a menu that has no name.
+    menu = "".join(f'<li><a href="/{i}">Menu {i}</a></li>' for i in range(5))
+    blocks = ["Title", "Short start.", "Long words. " * 350, "Cell 1", "Cell 2", "Cell 3", "After the table.", "The end.", "Source 1", "Source 2", "Source 3"]
+    title, start, long, *cells, after, end, a, b, c = blocks
+    rows = "".join(f"<tr><td>{cell}</td></tr>" for cell in cells)
+    sources = "".join(f'<li><a href="/s">{source}</a></li>' for source in (a, b, c))
+    text = f'<h1><a href="/">{title}</a></h1><p>{start}</p><div class="ad">Buy</div><p>{long}</p><table>{rows}</table><p>{after}</p>'
+    page = f'<body><ul>{menu}</ul>{text}<div class="ad">Buy</div><div></div><div></div><p>{end}</p><ul>{sources}</ul></body>'
+    assert main_text(page).split("\n\n") == [block.strip() for block in blocks]
+    assert main_text("<p>a</p><ul><li><a href='/'>b</a></ul>") == "a\n\nb"
+    assert main_text(f"<ul>{menu}</ul>").startswith("Menu 0")
+
+
 def test_pages_without_text_give_empty_texts(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "", 5), (3, "u", "<nav>x</nav>", 5)], "page_id long, url string, html string, text int")
     assert [(r.text, r.n_chars) for r in extract_main_text(pages).collect()] == [("", 0)] * 3
