@@ -36,6 +36,8 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN_PENALTY = 10.0
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: So many characters in all; texts without spaces are single long words.
+REMEMBERED_CHARACTERS = 1 << 23
 #: Id lists are decoded so many ids at a time; a longer list is decoded alone.
 SLICE_IDS = 1 << 20
 #: Marked words of a text in which spaces stand together.
@@ -65,6 +67,7 @@ class PieceModel:
         self.lengths: dict[str, tuple[int, ...]] = {}
         self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.known_characters = 0
         self.id_bytes = [np.int32(i).tobytes() for i in range(len(model.pieces))]
         plain = [p.piece.replace(MARK, " ").encode() for p in model.pieces]
         for byte, i in self.bytes.items():
@@ -95,20 +98,21 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> None:
         """Remember the ids of marked words, found in one depth-first pass over their trie.
 
-        ``paths``, ``pieces`` and ``scores`` hold, for each position of the
-        current word, the ids of the best path there, its last piece and its
-        score.
+        ``pieces``, ``begins`` and ``scores`` hold, for each position of the
+        current word, the last piece of the best path there, where that piece
+        begins, and the path's score.  The ids are traced back from the word's
+        end, so memory grows with its length only.
         """
         ids, apart, lengths, by_merges = self.ids, self.apart, self.lengths, self.by_merges
         id_bytes, vocabulary = self.id_bytes, len(self.text)
-        paths, pieces, scores, last = [b""], [-1], [0.0], ""
+        pieces, begins, scores, last = [-1], [0], [0.0], ""
         for word in sorted(words):
             common = 0
             for a, b in zip(last, word, strict=False):
                 if a != b:
                     break
                 common += 1
-            del paths[common + 1 :], pieces[common + 1 :], scores[common + 1 :]
+            del pieces[common + 1 :], begins[common + 1 :], scores[common + 1 :]
             for end in range(common + 1, len(word) + 1):
                 ending = word[end - 3 if end > 3 else 0 : end]
                 if (possible := lengths.get(ending)) is None:
@@ -127,10 +131,15 @@ class PieceModel:
                             break
                     elif scores[start] + self.score[piece] > score:
                         best, begin, score = piece, start, scores[start] + self.score[piece]
-                paths.append(paths[begin] + (id_bytes[best] if best >= 0 else self.character_ids(word[begin])))
                 pieces.append(best)
+                begins.append(begin)
                 scores.append(score)
-            self.known[word] = paths[-1]
+            path, end = [], len(word)
+            while end:
+                best, end = pieces[end], begins[end]
+                path.append(id_bytes[best] if best >= 0 else self.character_ids(word[end]))
+            self.known[word] = b"".join(reversed(path))
+            self.known_characters += len(word)
             last = word
 
     def character_ids(self, character: str) -> bytes:
@@ -144,8 +153,9 @@ class PieceModel:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def encode_slice(self, texts: pa.Array) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS or self.known_characters > REMEMBERED_CHARACTERS:
             self.known.clear()
+            self.known_characters = 0
         # Single spaces split a text into words that all carry one mark.
         uneven = pc.match_substring_regex(texts, f"^ |  |{MARK}|^$")
         split = pc.split_pattern(pc.if_else(uneven, "", texts), " ")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -47,6 +48,21 @@ def test_piece_ids_equal_the_librarys_and_decode_to_the_text():
     assert model.decode(ids).to_pylist() == [(t or "").replace("▁", " ") for t in texts]
 
 
+def test_memory_for_a_text_without_spaces_grows_with_its_length():
+    rng = random.Random(5)
+    text = "".join(rng.choices("漢字仮名abc\n", k=20_000))
+    model, library = PieceModel(PIECES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    model.encode(pa.array([text[:5000]]))
+    tracemalloc.start()
+    try:
+        ids = model.encode(pa.array([text]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)]
+    assert most < 1000 * len(text)
+
+
 def test_unigram_pieces_take_the_best_sum_of_scores(tmp_path):
     proto = sentencepiece_model_pb2.ModelProto()
     with open(PIECES, "rb") as f:
