@@ -1,10 +1,12 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
-Lines that start with ``>`` quote an earlier message, one level per sign.  The
-normalised text of each quoted line is hashed and joined to the message of the
-same conversation that first wrote the line itself.  The message most quoted
-at the first level is the one replied to, so every conversation becomes a tree,
-which is returned in reading order without its quotes.
+Lines that start with ``>`` quote an earlier message, one level per sign.  A
+reply has the lines of the message that it answers one level deeper.  So its
+quotes are normalised, hashed and looked up among the lines that earlier
+messages of the conversation have one level higher: first all lines of a level
+together with the quotes below them, which tells apart messages that say the
+same, then line by line.  Every conversation becomes a tree, which is returned
+in reading order without its quotes.
 
 Only DataFrame operations are used, and rows meet by conversation and line, so
 a long conversation is not gathered in one task.
@@ -13,12 +15,17 @@ a long conversation is not gathered in one task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stationcast.llm.tables import stored
 
 #: Quote signs at the start of a line, with the spaces between and after them.
 QUOTE_SIGNS = r"^(?:[ \t]*>)+[ \t]?"
+#: Kinds of passages: all lines of a level with the quotes below them, a line with those quotes, a line alone.
+WHOLE, LINE_ABOVE_QUOTES, LINE = 0, 1, 2
+#: Earlier messages are searched in blocks of so many turns, so a line that a long conversation repeats is not gathered in one task.
+BLOCK_TURNS = 256
 
 
 def normalised(line: Column) -> Column:
@@ -36,17 +43,77 @@ def own_text(text: Column) -> Column:
     return F.coalesce(F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", ""), F.lit(""))
 
 
+def passages(messages: DataFrame) -> DataFrame:
+    """What each message says at each quote level: ``(conv_id, turn, level, kind, passage)``, passages as hashes."""
+    lines = F.transform(F.split("text", r"\r?\n"), lambda x: F.struct(quote_level(x).alias("level"), normalised(x).alias("words")))
+    lines = messages.select("conv_id", "turn", F.filter(lines, lambda x: x["words"] != "").alias("lines")).filter("size(lines) > 0")
+    levels = F.sequence(F.lit(0), F.array_max("lines.level") + 1)
+
+    def said_at(level: Column) -> Column:
+        return F.md5(F.array_join(F.filter("lines", lambda x: x["level"] == level)["words"], "\n"))
+
+    def passage(level: Column, kind: int, *words: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(kind).alias("kind"), F.md5(F.concat(*words)).alias("passage"))
+
+    said = lines.select("*", F.transform(levels, said_at).alias("said"))
+    present = F.array_distinct("lines.level")
+    quoting = F.filter("lines", lambda x: F.array_contains(present, x["level"] + 1))
+    found = F.concat(
+        F.transform(present, lambda level: passage(level, WHOLE, F.get("said", level), F.get("said", level + 1))),
+        F.transform(quoting, lambda x: passage(x["level"], LINE_ABOVE_QUOTES, x["words"], F.get("said", x["level"] + 1))),
+        F.transform("lines", lambda x: passage(x["level"], LINE, x["words"])),
+    )
+    return said.select("conv_id", "turn", F.inline(found))
+
+
+def latest_sources(found: DataFrame) -> DataFrame:
+    """The latest earlier message with each quoted passage: ``(conv_id, turn, kind, level, direct, origin, sole)``.
+
+    It has the passage one level higher.  For lines below the first level,
+    the latest message that wrote them itself is given too, as not ``direct``.
+    ``sole`` tells whether no other earlier message has the passage there.
+    """
+    level, none = F.col("level"), F.lit(None).cast("int")
+
+    def role(at: Column, asking: Column, direct: bool) -> Column:
+        return F.struct(at.alias("at"), asking.alias("asking"), F.lit(direct).alias("direct"))
+
+    roles = F.array(
+        role(level, none, True),
+        F.when(level > 0, role(level - 1, level, True)),
+        F.when((level > 1) & (F.col("kind") == LINE), role(F.lit(0), level, False)),
+    )
+    key = ["conv_id", "at", "kind", "passage"]
+    block = F.floor(F.col("turn") / BLOCK_TURNS).alias("block")
+    events = found.select("conv_id", "turn", "kind", "passage", block, F.inline(F.filter(roles, lambda x: x.isNotNull())))
+    events = events.withColumn("source", F.when(F.col("asking").isNull(), F.col("turn")))
+    events = stored(events, "quoted-passages")
+    ends = [F.min("source").alias("first"), F.max("source").alias("last")]
+    blocks = events.groupBy(*key, "block").agg(*ends)
+    before = W.partitionBy(*key).orderBy("block").rowsBetween(W.unboundedPreceding, -1)
+    blocks = blocks.select(*key, "block", F.min("first").over(before).alias("first"), F.max("last").over(before).alias("last"))
+    near = W.partitionBy(*key, "block").orderBy("turn").rangeBetween(W.unboundedPreceding, -1)
+    asked = events.select("*", F.min("source").over(near).alias("near_first"), F.max("source").over(near).alias("near_last"))
+    asked = asked.filter("asking is not null").join(blocks.filter("last is not null"), [*key, "block"], "left")
+    origin, first = F.coalesce("near_last", "last"), F.coalesce("first", "near_first")
+    asked = asked.select("conv_id", "turn", "kind", F.col("asking").alias("level"), "direct", origin.alias("origin"), (first == origin).alias("sole"))
+    return asked.filter("origin is not null")
+
+
 def replies(messages: DataFrame) -> DataFrame:
-    """Which earlier message each message answers: ``(conv_id, turn, parent)`` where one is quoted."""
-    lines = messages.select("conv_id", "turn", F.explode(F.split("text", r"\r?\n")).alias("line"))
-    lines = lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("words"))
-    lines = lines.filter("words != ''").select("conv_id", "turn", "level", F.md5("words").alias("passage"))
-    origins = lines.filter("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("origin"))
-    quoted = lines.filter("level = 1").join(origins, ["conv_id", "passage"]).filter("origin < turn")
-    votes = quoted.groupBy("conv_id", "turn", "origin").agg(F.count("*").alias("lines"))
-    # Of equally quoted messages the latest is answered.
-    answered = votes.groupBy("conv_id", "turn").agg(F.max(F.struct("lines", "origin")).alias("most"))
-    return answered.select("conv_id", "turn", F.col("most.origin").alias("parent"))
+    """Which earlier message each message answers: ``(conv_id, turn, parent)`` where one is quoted.
+
+    The first level at which an earlier message is found decides.  There, a
+    message quoted as a whole comes first, then the one with most lines that
+    only it can have given, then the one with most lines, then the latest.
+    """
+    found = latest_sources(passages(messages))
+    whole = F.col("kind") == WHOLE
+    sure = F.sum(F.when(F.col("sole") | (F.col("kind") == LINE_ABOVE_QUOTES), 1).otherwise(0)).alias("sure")
+    votes = found.groupBy("conv_id", "turn", "direct", (-F.col("level")).alias("level"), whole.alias("whole"), "origin")
+    votes = votes.agg(sure, F.count("*").alias("lines"))
+    best = F.max(F.struct("direct", "level", "whole", "sure", "lines", "origin"))
+    return votes.groupBy("conv_id", "turn").agg(best.alias("most")).select("conv_id", "turn", F.col("most.origin").alias("parent"))
 
 
 def reply_paths(messages: DataFrame) -> DataFrame:

@@ -184,6 +184,29 @@ def test_replies_are_ordered_without_their_quotes(spark):
     assert link_quotations(messages.limit(0)).count() == 0
 
 
+def test_repeated_lines_and_empty_messages_keep_their_replies(spark):
+    #: A made-up mail thread in which several messages say the same.
+    rows = [
+        (0, "Is it raining?"),
+        (1, "Is it cold?"),
+        (2, "Yes.\n> Is it raining?"),
+        (3, "Yes.\n> Is it cold?"),
+        (4, "A coat then.\n> Yes.\n> > Is it cold?"),
+        (5, "An umbrella then.\n> Yes.\n> > Is it raining?"),
+        (6, "> An umbrella then.\n> > Yes."),
+        (7, "You sent nothing.\n> \n> > An umbrella then."),
+        (8, "Which one?\n> Yes."),
+        (9, "Hi,\nfirst topic"),
+        (10, "Hi,\nsecond topic"),
+        (11, "Agreed.\n> Hi,\n> first topic"),
+        (700, "Late.\n> > Is it cold?\n> Yes."),
+        (701, "Forwarded.\n> > Which one?"),
+    ]
+    messages = spark.createDataFrame([(1, turn, "user", text) for turn, text in rows], "conv_id long, turn long, role string, text string")
+    found = {r.turn: r.parent for r in link_quotations(messages).collect()}
+    assert found == {0: None, 1: None, 2: 0, 3: 1, 4: 3, 5: 2, 6: 5, 7: 6, 8: 3, 9: None, 10: None, 11: 9, 700: 3, 701: 8}
+
+
 def test_pipeline_stages_take_effect_and_keep_the_columns(spark, base):
     docs = spark.read.parquet(f"{base}/documents.parquet").limit(300)
     odd = spark.createDataFrame([(None, None, None, None, None), (-1, "", "en", None, 0)], docs.schema)
