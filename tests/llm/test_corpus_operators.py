@@ -159,6 +159,21 @@ def test_top_products_equal_brute_force_with_ties(spark):
     assert top_products(vectors.limit(0), F.col("asked")).count() == 0
 
 
+def test_pivots_find_nine_of_ten_links_between_near_embeddings(spark):
+    vectors = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    points = np.array([r.embedding for r in vectors.orderBy("vec_id").collect()], float)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    # The table has no near vectors, so each gets a made-up one at a cosine of 0.981.
+    away = np.random.default_rng(1).normal(size=points.shape)
+    away -= (away * points).sum(axis=1, keepdims=True) * points
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    points = np.concatenate([points, 0.981 * points + np.sqrt(1 - 0.981**2) * away])
+    true = int((points @ points.T >= 0.98).sum()) - len(points)
+    rows = spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    found = link_near_vectors(rows).agg(F.sum("n_links")).first()[0]
+    assert true >= len(points) and found >= 0.9 * true, (found, true)
+
+
 def test_replies_are_ordered_without_their_quotes(spark):
     #: A made-up mail thread.
     rows = [
