@@ -32,8 +32,9 @@ from stationcast.tables import read_table
 #: So many merged slices, and bytes in them, are remembered; texts without spaces are single long slices.
 REMEMBERED_SLICES = 600_000
 REMEMBERED_BYTES = 1 << 25
-#: Id lists are decoded so many ids at a time; a longer list is decoded alone.
-SLICE_IDS = 1 << 20
+#: Texts are cut so many bytes at a time, and lists decoded so many ids at a time; longer ones are taken alone.
+SLICE_BYTES = 2 << 20
+SLICE_IDS = 1 << 18
 
 #: Classes of characters.  Contractions end in one of s, t, m, d or in re, ve, ll.
 LETTER, ENDING, R, V, L, E, DIGIT, SPACE, BLANK, QUOTE, OTHER = range(11)
@@ -228,7 +229,7 @@ class ByteCoder:
     def code(self, texts: pa.Array) -> pa.Array:
         """Encode texts and decode the ids again: ``ids``, ``ends`` and ``decoded`` of each."""
         parts = []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             ids, lists = self.encode(part)
             ends = self.token_ends(ids, lists)
             decoded = [x for first, last in runs(np.diff(lists), SLICE_IDS) for x in self.decode(

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from stationcast.llm.word_bpe import gather, runs, slices
@@ -34,10 +34,10 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+#: A worker remembers so many encoded words, and as many from before that were in use again since.
+REMEMBERED_WORDS = 250_000
 #: So many characters in all; texts without spaces are single long words.
-REMEMBERED_CHARACTERS = 1 << 23
+REMEMBERED_CHARACTERS = 1 << 22
 #: Id lists are decoded so many ids at a time; a longer list is decoded alone.
 SLICE_IDS = 1 << 20
 #: Marked words of a text in which spaces stand together.
@@ -67,6 +67,7 @@ class PieceModel:
         self.lengths: dict[str, tuple[int, ...]] = {}
         self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.known_characters = 0
         self.id_bytes = [np.int32(i).tobytes() for i in range(len(model.pieces))]
         plain = [p.piece.replace(MARK, " ").encode() for p in model.pieces]
@@ -154,8 +155,7 @@ class PieceModel:
 
     def encode_slice(self, texts: pa.Array) -> pa.Array:
         if len(self.known) > REMEMBERED_WORDS or self.known_characters > REMEMBERED_CHARACTERS:
-            self.known.clear()
-            self.known_characters = 0
+            self.older, self.known, self.known_characters = self.known, {}, 0
         # Single spaces split a text into words that all carry one mark.
         uneven = pc.match_substring_regex(texts, f"^ |  |{MARK}|^$")
         split = pc.split_pattern(pc.if_else(uneven, "", texts), " ")
@@ -163,7 +163,11 @@ class PieceModel:
         words = [MARK + chunk for chunk in chunks.dictionary.to_pylist()]
         rest = [(int(i), texts[int(i)].as_py()) for i in np.flatnonzero(uneven.to_numpy(zero_copy_only=False))]
         rest = {i: MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for i, text in rest}
-        self.encode_words(list({w for w in (*words, *(w for x in rest.values() for w in x)) if w not in self.known}))
+        unknown = {w for w in (*words, *(w for x in rest.values() for w in x)) if w not in self.known}
+        for word in unknown & self.older.keys():
+            self.known[word] = self.older[word]
+            self.known_characters += len(word)
+        self.encode_words(list(unknown - self.older.keys()))
         ids = [self.known[w] for w in words]
         flat, ends = np.frombuffer(b"".join(ids), np.int32), np.cumsum([0, *map(len, ids)]) // 4
         flat, ends = gather(flat, ends, chunks.indices.to_numpy(zero_copy_only=False))
@@ -211,10 +215,22 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
 
 def encode_documents(documents: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """The documents' keys with ``ids``, ``n_ids`` and whether decoding gives the whole text back (``restored``)."""
-    encoded = documents.select("doc_id", F.col(text).alias("text"), encode_pieces(F.col(text), model_file).alias("ids"))
-    restored = decode_pieces(F.col("ids"), model_file) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), restored.alias("restored"))
+    """The documents' keys with ``ids``, ``n_ids`` and whether decoding gives the whole text back (``restored``).
+
+    Every row is encoded once and by itself, so rows that repeat a key stay.
+    Null and empty texts have no ids and count as restored.  Other columns are
+    left out, and an empty table gives an empty result.
+    """
+
+    def check(texts: pa.Array) -> pa.Array:
+        model = piece_model(model_file)
+        ids = model.encode(texts)
+        restored = pc.equal(model.decode(ids), pc.fill_null(texts, "").cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "restored"])
+
+    checked = F.arrow_udf(check, StructType().add("ids", ArrayType(IntegerType())).add("restored", BooleanType()))
+    encoded = documents.select("doc_id", checked(F.col(text)).alias("encoded"))
+    return encoded.select("doc_id", "encoded.ids", F.size("encoded.ids").alias("n_ids"), "encoded.restored")
 
 
 def default_model_file() -> str:

@@ -49,10 +49,10 @@ def runs(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of about ``SLICE_BYTES``, as large strings without nulls."""
+def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts in runs of at most ``most`` bytes or one text, as large strings without nulls."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    for first, last in runs(pc.binary_length(texts).to_numpy(zero_copy_only=False), SLICE_BYTES):
+    for first, last in runs(pc.binary_length(texts).to_numpy(zero_copy_only=False), most):
         yield texts[first:last]
 
 
