@@ -89,6 +89,18 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [path for _, path in sorted((st.getModificationTime(), st.getPath().getParent().toString()) for st in found)]
 
 
+def store_table(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to a new folder of the shared work folder and read it back.
+
+    Later steps, and tasks repeated after an executor is lost, read the table
+    instead of computing it again.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/stationcast-{__version__}/steps/{label}-{uuid.uuid4().hex[:16]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stored_once(
     spark: SparkSession,
     base_dir: str,
