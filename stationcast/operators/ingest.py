@@ -113,7 +113,7 @@ def ingest_rows(parsed: DataFrame) -> DataFrame:
     """Observation and reject rows in one table, told apart by ``table``.
 
     Written partitioned by ``table`` (``observations`` / ``rejects``), the
-    lines are parsed once and ``read_ingest`` splits them again by partition
+    lines are parsed once and ``split_ingest`` splits them again by partition
     pruning.
     """
     is_reject = F.col("reason").isNotNull()
@@ -125,14 +125,8 @@ def ingest_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(parsed: DataFrame, path: str) -> None:
-    """Write the observation table and, beside it, the reject table, in one pass."""
-    ingest_rows(parsed).write.mode("errorifexists").partitionBy("table").parquet(path)
-
-
-def read_ingest(spark, path: str) -> tuple[DataFrame, DataFrame]:
-    """The observation and reject tables written by ``write_ingest``."""
-    written = spark.read.parquet(path)
-    observations = written.filter(F.col("table") == "observations").select(*OBSERVATION_COLUMNS)
-    rejects = written.filter(F.col("table") == "rejects").select(*REJECT_COLUMNS)
+def split_ingest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The observation and reject tables out of written ``ingest_rows``."""
+    observations = rows.filter(F.col("table") == "observations").select(*OBSERVATION_COLUMNS)
+    rejects = rows.filter(F.col("table") == "rejects").select(*REJECT_COLUMNS)
     return observations, rejects

@@ -14,36 +14,45 @@ from stationcast.functions.times import hours_in_month, start_of_month
 from stationcast.operators.merge import (
     CURRENT_COLUMNS,
     current_observations,
+    file_first_arrival,
 )
 from stationcast.operators.metrics import approx_quantiles
-from stationcast.plans.observations import INGESTED_OBSERVATIONS_SQL, observations
-from stationcast.tables import read_table, stored_once
+from stationcast.plans.observations import INGESTED_OBSERVATIONS_SQL, ingest_state, observations
+from stationcast.sliced_table import SlicedTable
+from stationcast.tables import output_path, read_table, table_path, table_signature
 
 
 def current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The merged current-observation table for the reports.
+    """The written current-observation table, brought up to date with the line table and the delivery log.
 
-    Computed from the stored observations and written once per version of
-    the line table and the delivery log, so the coverage, missing-hours,
-    profile and quantile reports share one shuffle.
+    Each station's month is a slice of its own.  It is merged again only if one
+    of its files came, went, changed or got another first arrival.
     """
-    path = stored_once(
-        spark,
-        base_dir,
-        "current-snapshot",
-        ("export_lines", "file_deliveries"),
-        lambda: current_observations(observations(spark, base_dir), read_table(spark, base_dir, "file_deliveries")),
+    deliveries = read_table(spark, base_dir, "file_deliveries")
+    ingest, state = ingest_state(spark, base_dir)
+    rows = observations(spark, base_dir).withColumn(
+        "slice", F.concat_ws(" ", "station_code", F.date_format("obs_time", "yyyy-MM"))
     )
-    return spark.read.parquet(path)
 
+    def station_months() -> DataFrame:
+        files = ingest.slices(state).withColumnRenamed("slice", "file_path")
+        made_of = rows.select("slice", "file_path").distinct().join(files, "file_path")
+        ranked = made_of.join(file_first_arrival(deliveries), "file_path", "left")
+        digest = F.bit_xor(F.xxhash64("file_path", "version", "first_received"))
+        return ranked.groupBy("slice").agg(F.hex(digest).alias("version"))
 
-def upsert_current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all ingested files into the written current-observation table.
+    def merge(months: DataFrame) -> DataFrame:
+        merged = current_observations(rows.join(months, "slice", "left_semi"), deliveries)
+        return merged.withColumn("slice", F.concat_ws(" ", "station_code", F.date_format("obs_time", "yyyy-MM")))
 
-    The table belongs to one version of its inputs, so rows of files that
-    changed or went away are not carried over from an earlier version.
-    """
-    return current(spark, base_dir).select(*CURRENT_COLUMNS)
+    table = SlicedTable(spark, output_path(spark, base_dir, "current"))
+    tag = "-".join(table_signature(spark, table_path(base_dir, t)) for t in ("export_lines", "file_deliveries"))
+    return table.read(table.update(tag, station_months, merge)).select(*CURRENT_COLUMNS)
+
+
+def upsert_current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge all ingested files into the written current-observation table."""
+    return current(spark, base_dir)
 
 
 def station_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

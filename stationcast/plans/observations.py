@@ -3,9 +3,8 @@
 Each job takes a session and the folder holding the input tables and
 returns a DataFrame.  The export lines are parsed in one scan (a broadcast
 of the per-file header positions, no shuffle) and written as the typed
-observation and reject tables once per version of the line table; the jobs
-then read those tables, so each grows with the whole line table without
-parsing it again.
+observation and reject tables.  The jobs read those tables, and when files
+come or go only the new ones are parsed.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from stationcast.operators.ingest import (
     lenient_observations,
     parse_exports,
     ingest_rows,
-    read_ingest,
+    split_ingest,
 )
 from stationcast.operators.metrics import (
     approx_quantiles,
@@ -30,7 +29,9 @@ from stationcast.operators.sampling import assign_split, cap_rows
 from stationcast.operators.scoring import linear_baseline
 from stationcast.sources.exports import MEASUREMENTS
 from stationcast.sources.header_index import header_index
-from stationcast.tables import read_table, stored_once
+from stationcast.sources.landed_files import LandedFiles
+from stationcast.sliced_table import SlicedTable
+from stationcast.tables import output_path, read_table
 
 OBSERVATION_KEY = ("file_path", "line_no")
 SENTINEL = -9999.0
@@ -46,22 +47,31 @@ def parsed_lines(spark: SparkSession, base_dir: str, check_headers: bool = True)
     return parse_exports(export_lines(spark, base_dir), check_headers, headers=header_index(spark, base_dir))
 
 
-def stored_ingest(spark: SparkSession, base_dir: str) -> str:
-    """Folder of the written observation and reject tables for the current line-table version.
+def ingest_state(spark: SparkSession, base_dir: str) -> tuple[SlicedTable, str]:
+    """The written ingest table and its manifest, brought up to date with the line table.
 
-    The export lines are parsed and written once per version of the line
-    table (keyed by a signature of its file listing); every later job reads
-    the typed tables instead of parsing raw text again.  A file whose header
-    lacks a required name fails the write, naming the file.
+    Only export files that are new or changed since the last time are parsed;
+    the rows of files that went away are left out.  A new file whose header
+    lacks a required name fails the update, naming the file.
     """
-    return stored_once(
-        spark, base_dir, "ingest", ("export_lines",), lambda: ingest_rows(parsed_lines(spark, base_dir)), ("table",)
-    )
+    landed = LandedFiles(spark, base_dir)
+    table = SlicedTable(spark, output_path(spark, base_dir, "ingest"))
+
+    def parse(files: DataFrame) -> DataFrame:
+        return ingest_rows(parse_exports(landed.lines_of(files))).withColumn("slice", F.col("file_path"))
+
+    return table, table.update(landed.signature, landed.versions, parse, by=("table",))
+
+
+def ingested_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data line as parsed, observations and rejects together."""
+    table, state = ingest_state(spark, base_dir)
+    return table.read(state).drop("slice")
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed observation table of ``base_dir`` (written on first use per line-table version)."""
-    return read_ingest(spark, stored_ingest(spark, base_dir))[0]
+    """The typed observation table of ``base_dir``."""
+    return split_ingest(ingested_lines(spark, base_dir))[0]
 
 
 def ingest_station_exports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +94,7 @@ def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The written reject table of ``base_dir``."""
-    return read_ingest(spark, stored_ingest(spark, base_dir))[1]
+    return split_ingest(ingested_lines(spark, base_dir))[1]
 
 
 def observation_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +152,7 @@ def reject_reasons_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
     the source.  One partial aggregation per station, then a small unpivot;
     only reasons that occur appear.
     """
-    parsed = spark.read.parquet(stored_ingest(spark, base_dir))
+    parsed = ingested_lines(spark, base_dir)
     per_station = parsed.groupBy("station_code").agg(
         F.count(F.lit(1)).alias("data_lines"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS],

@@ -68,17 +68,23 @@ def fresh_output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return output_path(spark, base_dir, *parts, f"run-{uuid.uuid4().hex[:16]}")
 
 
-def table_signature(spark: SparkSession, path: str) -> str:
-    """A digest of every file under ``path`` with its size and modification time."""
+def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Location, size and modification time of every file under ``path`` that holds rows."""
     sc = spark.sparkContext
     root = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-    entries = []
-    it = fs.listFiles(root, True)
+    found = []
+    it = root.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(root, True)
     while it.hasNext():
         st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:20]
+        if not st.getPath().getName().startswith(("_", ".")):
+            found.append((st.getPath().toUri().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(found)
+
+
+def table_signature(spark: SparkSession, path: str) -> str:
+    """A digest of every file under ``path`` with its size and modification time."""
+    entries = "\n".join(f"{name}|{size}|{changed}" for name, size, changed in table_files(spark, path))
+    return hashlib.sha1(entries.encode("utf-8")).hexdigest()[:20]
 
 
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
