@@ -11,6 +11,8 @@ over everything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,8 @@ def _preference() -> Column:
     )
 
 
-def pick_current(ranked: DataFrame) -> DataFrame:
-    """One row per ``(station_code, obs_time)``: the best-ranked candidate.
+def pick_current(ranked: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """One row per ``key``, by default station and hour: the best-ranked candidate.
 
     ``ranked`` holds candidate rows with ``first_received``.  The choice is
     an aggregation (maximum of a total order), so candidates for the same
@@ -54,8 +56,8 @@ def pick_current(ranked: DataFrame) -> DataFrame:
     first, then the greater path, then the smaller line number.
     """
     row = F.struct(*[F.col(c) for c in PAYLOAD], F.col("first_received"))
-    best = ranked.groupBy(*KEY).agg(F.max_by(row, _preference()).alias("best"))
-    return best.select(*KEY, *[F.col(f"best.{c}").alias(c) for c in PAYLOAD], F.col("best.first_received"))
+    best = ranked.groupBy(*key).agg(F.max_by(row, _preference()).alias("best"))
+    return best.select(*key, *[F.col(f"best.{c}").alias(c) for c in PAYLOAD], F.col("best.first_received"))
 
 
 def current_observations(observations: DataFrame, file_deliveries: DataFrame) -> DataFrame:

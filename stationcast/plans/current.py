@@ -8,16 +8,20 @@ the one shuffle it needs spreads even the dominant station over its hours.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stationcast.functions.times import hours_in_month, start_of_month
 from stationcast.operators.merge import (
     CURRENT_COLUMNS,
+    KEY,
     current_observations,
     file_first_arrival,
+    pick_current,
 )
 from stationcast.operators.metrics import approx_quantiles
 from stationcast.plans.observations import INGESTED_OBSERVATIONS_SQL, ingest_state, observations
+from stationcast.sources.exports import MEASUREMENTS
 from stationcast.sliced_table import SlicedTable
 from stationcast.tables import output_path, read_table, table_path, table_signature
 
@@ -30,9 +34,8 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     deliveries = read_table(spark, base_dir, "file_deliveries")
     ingest, state = ingest_state(spark, base_dir)
-    rows = observations(spark, base_dir).withColumn(
-        "slice", F.concat_ws(" ", "station_code", F.date_format("obs_time", "yyyy-MM"))
-    )
+    month = F.concat_ws(" ", "station_code", F.year("obs_time"), F.month("obs_time"))
+    rows = observations(spark, base_dir).withColumn("slice", month)
 
     def station_months() -> DataFrame:
         files = ingest.slices(state).withColumnRenamed("slice", "file_path")
@@ -43,7 +46,7 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def merge(months: DataFrame) -> DataFrame:
         merged = current_observations(rows.join(months, "slice", "left_semi"), deliveries)
-        return merged.withColumn("slice", F.concat_ws(" ", "station_code", F.date_format("obs_time", "yyyy-MM")))
+        return merged.withColumn("slice", month)
 
     table = SlicedTable(spark, output_path(spark, base_dir, "current"))
     tag = "-".join(table_signature(spark, table_path(base_dir, t)) for t in ("export_lines", "file_deliveries"))
@@ -55,6 +58,27 @@ def upsert_current_observations(spark: SparkSession, base_dir: str) -> DataFrame
     return current(spark, base_dir)
 
 
+def current_observation_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which hours of the current table changed at which daily merge, per station and month.
+
+    The table is merged at midnight.  A file counts from the first midnight
+    after its first arrival, so an hour can only change at the midnights of
+    its own files; their best rows, in order of time, are its whole history.
+    """
+    arrivals = file_first_arrival(read_table(spark, base_dir, "file_deliveries"))
+    ranked = observations(spark, base_dir).join(arrivals, "file_path")
+    merged_at = (F.to_date("first_received") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz")
+    states = pick_current(ranked.withColumn("merged_at", merged_at), (*KEY, "merged_at"))
+    before = W.partitionBy(*KEY).orderBy("merged_at")
+    differs = F.lit(False)
+    for measurement in MEASUREMENTS:
+        differs = differs | (F.col(measurement) != F.lag(measurement).over(before))
+    changes = states.select(*KEY, "merged_at", differs.alias("changed")).filter("changed")
+    return changes.groupBy("merged_at", "station_code", F.year("obs_time").alias("year"), F.month("obs_time").alias("month")).agg(
+        F.count("*").alias("hours"), F.array_sort(F.collect_list("obs_time")).alias("obs_times")
+    )
+
+
 def station_month_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of the month's hours present per station and calendar month."""
     cur = current(spark, base_dir)
@@ -125,6 +149,23 @@ FROM (
 WHERE rn = 1
 """
 
+CURRENT_OBSERVATION_CHANGES_SQL = f"""
+WITH first AS (SELECT file_path, min(received_at) AS first_received FROM file_deliveries GROUP BY 1),
+merges AS (SELECT DISTINCT date_trunc('day', first_received) + INTERVAL 1 DAY AS merged_at FROM first),
+states AS (
+  SELECT m.merged_at, o.station_code, o.obs_time,
+         arg_max([temperature, precipitation, pressure, humidity], (f.first_received, o.file_path, -o.line_no)) AS readings
+  FROM ({INGESTED_OBSERVATIONS_SQL}) o JOIN first f USING (file_path) JOIN merges m ON f.first_received < m.merged_at
+  WHERE (o.station_code, o.obs_time) IN (
+    SELECT (station_code, obs_time) FROM ({INGESTED_OBSERVATIONS_SQL}) GROUP BY ALL HAVING count(*) > 1)
+  GROUP BY ALL),
+changes AS (
+  SELECT *, lag(readings) OVER (PARTITION BY station_code, obs_time ORDER BY merged_at) AS earlier FROM states)
+SELECT merged_at, station_code, CAST(year(obs_time) AS INTEGER) AS year, CAST(month(obs_time) AS INTEGER) AS month,
+       count(*) AS hours, list(obs_time ORDER BY obs_time) AS obs_times
+FROM changes WHERE readings <> earlier GROUP BY ALL
+"""
+
 STATION_MONTH_COVERAGE_SQL = f"""
 SELECT station_code, year, month, hours, hours_in_month, hours / hours_in_month AS coverage
 FROM (

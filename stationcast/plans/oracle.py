@@ -8,7 +8,7 @@ check laws and brute-force results instead.
 
 from __future__ import annotations
 
-from stationcast.plans import current, files, observations, requests
+from stationcast.plans import current, drift, files, observations, requests
 
 
 def reference_sql() -> dict[str, str]:
@@ -29,6 +29,8 @@ def reference_sql() -> dict[str, str]:
         "delivery_timeliness": files.DELIVERY_TIMELINESS_SQL,
         "correction_changes": files.CORRECTION_CHANGES_SQL,
         "upsert_current_observations": current.CURRENT_OBSERVATIONS_SQL,
+        "current_observation_changes": current.CURRENT_OBSERVATION_CHANGES_SQL,
+        "request_training_drift": drift.REQUEST_TRAINING_DRIFT_SQL,
         "station_month_coverage": current.STATION_MONTH_COVERAGE_SQL,
         "missing_station_hours": current.MISSING_STATION_HOURS_SQL,
         "temperature_by_hour_month": current.TEMPERATURE_BY_HOUR_MONTH_SQL,

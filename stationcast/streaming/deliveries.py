@@ -64,7 +64,7 @@ class DeliveryIngest:
     def process_batch(self, deliveries: DataFrame, epoch_id: int) -> None:
         deliveries = deliveries.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
         arrivals = deliveries.select("file_path", "received_at").unionByName(
-            self.unlanded.read(UNLANDED_SCHEMA).select("file_path", "received_at")
+            self.unlanded_deliveries().select("file_path", "received_at")
         )
         firsts = arrivals.groupBy("file_path").agg(F.min("received_at").alias("first_received")).persist()
         listed = [r.file_path for r in firsts.select("file_path").limit(MAX_LISTED_FILES + 1).collect()]
@@ -116,7 +116,9 @@ class DeliveryIngest:
         return cur.select(*CURRENT_COLUMNS)
 
     def unlanded_deliveries(self) -> DataFrame:
-        return self.unlanded.read(UNLANDED_SCHEMA)
+        """Deliveries whose file has no lines so far; one that lands later leaves this report."""
+        landed = self.ingested.read(INGESTED_SCHEMA).select("file_path")
+        return self.unlanded.read(UNLANDED_SCHEMA).join(landed, "file_path", "left_anti")
 
     def rejected_lines(self) -> DataFrame:
         return self.rejects.read(REJECT_SCHEMA)

@@ -40,7 +40,7 @@ def test_a_file_that_lands_after_its_delivery_is_ingested(spark, tmp_path):
     lines += export_file("B002")
     job.process_batch(spark.createDataFrame([delivery(4, "B001")], DELIVERIES), 2)
     assert sorted(r.station_code for r in job.current_table().collect()) == ["B001", "B001", "B002", "B002"]
-    assert job.unlanded_deliveries().count() == 2
+    assert job.unlanded_deliveries().count() == 0
 
 
 def test_every_file_without_a_usable_header_is_listed(spark):
