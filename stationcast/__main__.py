@@ -16,9 +16,19 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stationcast.plans import current, files, forest, observations, requests
-
-PLAN_MODULES = (observations, files, current, forest, requests)
+from stationcast.plans import (
+    current,
+    drift,
+    files,
+    forest,
+    model_versions,
+    observations,
+    requests,
+    station_forests,
+    yearly_files,
+)
+
+PLAN_MODULES = (observations, files, current, forest, station_forests, model_versions, requests, drift, yearly_files)
 
 
 def find_job(name: str):

@@ -17,6 +17,11 @@ def normalised_number_text(value: Column) -> Column:
     return F.replace(strip_ws(value), F.lit(","), F.lit("."))
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether a text is a plain signed decimal with a point and an optional exponent."""
+    return text.rlike(_DECIMAL)
+
+
 def parse_decimal_comma(value: Column) -> Column:
     """Parse a reading written with a decimal comma ('25,8', ',8', '-,5', '1e3').
 
@@ -24,7 +29,7 @@ def parse_decimal_comma(value: Column) -> Column:
     becomes null.  Sentinels such as -9999 are numbers and are kept.
     """
     text = normalised_number_text(value)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(is_decimal(text), text.try_cast("double"))
 
 
 def is_missing(value: Column) -> Column:

@@ -17,15 +17,17 @@ EXPORT_ENCODING = "ISO-8859-1"
 # Characters treated as white space when trimming names and field values.
 WHITESPACE = " \t\n\x0b\x0c\r\xa0"
 
-# A ';' is a field separator only when an even number of double quotes
-# follows it, i.e. when it is not inside a quoted field.  Possessive
-# quantifiers keep the look-ahead linear.
-_UNQUOTED_SEMICOLON = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+SEPARATOR = ";"
 
+# A separator counts only when an even number of double quotes follows it,
+# i.e. when it is not inside a quoted field.  Possessive quantifiers keep the
+# look-ahead linear.
+_UNQUOTED = r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
-def decode_line(raw: Column) -> Column:
-    """Decode a line's bytes as ISO-8859-1 and drop one trailing carriage return."""
-    text = F.decode(raw, EXPORT_ENCODING)
+
+def decode_line(raw: Column, encoding: str = EXPORT_ENCODING) -> Column:
+    """Decode a line's bytes and drop one trailing carriage return."""
+    text = F.decode(raw, encoding)
     return F.regexp_replace(text, r"\r\z", "")
 
 
@@ -45,25 +47,24 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
-def split_fields(text: Column) -> Column:
-    """Split a line on ``;`` into an array of field strings.
+def split_fields(text: Column, separator: str = SEPARATOR) -> Column:
+    """Split a line on the separator into an array of field strings.
 
-    Double quotes may enclose ``;``; enclosing quotes are removed and doubled
+    Double quotes may enclose it; enclosing quotes are removed and doubled
     quotes inside them collapse to one.  A record cut off inside a quoted
     field is closed at the end of the line, so the fields before it still
     bind.  Lines without any quote take the cheap literal split.
     """
     n_quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     closed = F.when(n_quotes % 2 == 1, F.concat(text, F.lit('"'))).otherwise(text)
-    fields = F.when(
-        F.instr(text, '"') > 0, F.split(closed, _UNQUOTED_SEMICOLON)
-    ).otherwise(F.split(text, ";"))
+    sign = f"\\Q{separator}\\E"
+    fields = F.when(F.instr(text, '"') > 0, F.split(closed, sign + _UNQUOTED)).otherwise(F.split(text, sign))
     return F.transform(fields, _unquote)
 
 
-def header_names(text: Column) -> Column:
-    """Header names of a line: fields trimmed, minus the empty one a final ``;`` leaves."""
-    names = F.transform(split_fields(text), strip_ws)
+def header_names(text: Column, separator: str = SEPARATOR) -> Column:
+    """Header names of a line: fields trimmed, minus the empty one a final separator leaves."""
+    names = F.transform(split_fields(text, separator), strip_ws)
     ends_empty = (F.size(names) > 0) & (F.element_at(names, -1) == F.lit(""))
     return F.when(ends_empty, F.slice(names, 1, F.size(names) - 1)).otherwise(names)
 

@@ -9,6 +9,8 @@ never depends on the session time zone and impossible values become null.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,22 @@ def parse_obs_time(date_text: Column, time_text: Column) -> Column:
     return F.when(slash | dash, ts)
 
 
+def parse_wall_time(text: Column, pattern: str) -> Column:
+    """Read a text such as ``31/12/2024 23:00`` by a pattern such as ``dd/MM/yyyy HH:mm``; null when impossible.
+
+    Patterns consist of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and other
+    characters, which must stand in the text as they are.
+    """
+    parts = re.split("(yyyy|MM|dd|HH|mm)", pattern)
+    fields = parts[1::2]
+    shape = "".join(f"([0-9]{{{len(p)}}})" if i % 2 else f"\\Q{p}\\E" for i, p in enumerate(parts))
+
+    def field(name: str) -> Column:
+        return F.regexp_extract(text, f"^{shape}$", fields.index(name) + 1).try_cast("int") if name in fields else F.lit(0)
+
+    return F.try_make_timestamp_ntz(*(field(name) for name in ("yyyy", "MM", "dd", "HH", "mm")), F.lit(0))
+
+
 def hour_of(ts: Column) -> Column:
     return F.hour(ts).cast("int")
 

@@ -13,9 +13,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from stationcast.functions.numbers import parse_decimal_comma
-from stationcast.functions.times import hour_of, month_of, parse_obs_time
+from stationcast.functions.numbers import is_decimal, parse_decimal_comma
+from stationcast.functions.text import strip_ws
+from stationcast.functions.times import hour_of, month_of, parse_obs_time, parse_wall_time
 from stationcast.sources.exports import DATE_HEADER, MEASUREMENT_HEADERS, TIME_HEADER
 
 LABEL = "temperature"
@@ -54,9 +56,17 @@ def parse_measurements(df: DataFrame, columns: Sequence[str] = tuple(MEASUREMENT
     return df.withColumns({c: parse_decimal_comma(F.col(c)) for c in present})
 
 
-def add_time_features(df: DataFrame, date_col: str = DATE_HEADER, time_col: str = TIME_HEADER) -> DataFrame:
-    """Parse the observation time (UTC wall time) and derive ``hour`` and ``month`` from it."""
-    ts = parse_obs_time(F.col(date_col), F.col(time_col))
+def add_time_features(
+    df: DataFrame, date_col: str = DATE_HEADER, time_col: str = TIME_HEADER, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Parse the observation time (UTC wall time) and derive ``hour`` and ``month`` from it.
+
+    ``formats`` are patterns for date and time with a space between them, tried
+    in order; without any, the loggers' two layouts are read.
+    """
+    joined = F.concat(strip_ws(F.col(date_col)), F.lit(" "), strip_ws(F.col(time_col)))
+    given = [parse_wall_time(joined, pattern) for pattern in formats]
+    ts = F.coalesce(*given) if given else parse_obs_time(F.col(date_col), F.col(time_col))
     return df.withColumn("obs_time", ts).withColumns(
         {"hour": hour_of(F.col("obs_time")), "month": month_of(F.col("obs_time"))}
     )
@@ -85,30 +95,30 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object] = DEFAULTS) -> D
     return df.fillna({c: v for c, v in defaults.items() if c in df.columns})
 
 
-def _unconvertible(c: Column, type_: str) -> Column:
-    return c.isNotNull() & c.try_cast(type_).isNull()
-
-
 def drop_unconvertible(df: DataFrame, types: Mapping[str, str] = SCHEMA_TYPES) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose present values all convert and the rest.
 
-    A missing value is not a failure (``fill_defaults`` handles it).
+    A missing value is not a failure (``fill_defaults`` handles it).  Text must
+    be a plain signed decimal, so ``NaN`` and ``1d`` are none.
     Returns ``(kept, rejected)``.
     """
     bad = F.lit(False)
     for c, t in types.items():
         if c in df.columns:
-            bad = bad | _unconvertible(F.col(c), t)
+            converts = F.col(c).try_cast(t).isNotNull()
+            if df.schema[c].dataType == StringType():
+                converts = is_decimal(strip_ws(F.col(c))) & F.col(c).try_cast("double").isNotNull()
+            bad = bad | (F.col(c).isNotNull() & ~converts)
     return df.filter(~bad), df.filter(bad)
 
 
-def prepare_observations(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def prepare_observations(raw: DataFrame, keep: Sequence[str] = (), formats: Sequence[str] = ()) -> DataFrame:
     """Wide raw station table to typed observations: strip, rename, parse, derive, select, drop, cast."""
     return (
         raw.transform(strip_headers)
         .transform(rename_measurements)
         .transform(lambda d: parse_measurements(d, tuple(MEASUREMENT_HEADERS.keys())))
-        .transform(add_time_features)
+        .transform(lambda d: add_time_features(d, formats=formats))
         .transform(lambda d: select_model_columns(d, keep))
         .transform(drop_incomplete)
         .transform(conform_schema)

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Relative rank error of percentile_approx is 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -71,28 +70,19 @@ def equal_width_histogram(spark: SparkSession, df: DataFrame, column: str, bins:
     bins are kept with ``n = 0``.  Equal minimum and maximum widen to
     ``[lo - 0.5, hi + 0.5]``; no values at all give ``[0, 1]``.
 
-    The values (one double per row) are persisted, memory first and disk
-    beyond, for the two passes (bounds, then counts per bin), so the input
-    is computed once.  Only the two bounds and the ``bins`` counts reach the
+    The column is read twice, for its bounds and for the counts, and nothing is
+    kept between.  Only the two bounds and the ``bins`` counts reach the
     driver; binning and counting run on the executors.
     """
-    values = (
-        df.select(F.col(column).cast("double").alias("v"))
-        .filter(F.col("v").isNotNull() & ~F.isnan("v"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        lo, hi = bounds["lo"], bounds["hi"]
-        if lo is None:
-            lo, hi = 0.0, 1.0
-        elif lo == hi:
-            lo, hi = lo - 0.5, hi + 0.5
-        width = hi - lo
-        bin_of = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width) * F.lit(bins)), F.lit(bins - 1))
-        counts = dict(values.groupBy(bin_of.cast("int").alias("bin")).count().collect())
-    finally:
-        values.unpersist()
+    values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    lo, hi = values.agg(F.min("v"), F.max("v")).first()
+    if lo is None:
+        lo, hi = 0.0, 1.0
+    elif lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = hi - lo
+    bin_of = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width) * F.lit(bins)), F.lit(bins - 1))
+    counts = dict(values.groupBy(bin_of.cast("int").alias("bin")).count().collect())
     rows = [(b, lo + b * width / bins, lo + (b + 1) * width / bins, int(counts.get(b, 0))) for b in range(bins)]
     return spark.createDataFrame(rows, "bin int, lower double, upper double, n bigint")
 

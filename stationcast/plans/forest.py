@@ -18,7 +18,7 @@ from stationcast.functions.numbers import is_nan_or_null, round_half_even_2
 from stationcast.operators import forest as rf
 from stationcast.operators.metrics import equal_width_histogram, error_metrics, residual
 from stationcast.operators.sampling import assign_split
-from stationcast.operators.scoring import FEATURES, linear_baseline, rain_baseline, truncate_toward_zero
+from stationcast.operators.scoring import FEATURES, linear_baseline, rain_baseline, served_linear_baseline, truncate_toward_zero
 from stationcast.plans.observations import OBSERVATION_KEY, observations
 from stationcast.plans.requests import dedupe_requests as distinct_requests
 from stationcast.tables import committed_folders, fresh_output_path, output_path, table_path, table_signature
@@ -149,9 +149,12 @@ def model_roundtrip_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def scored_requests(model: PipelineModel, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def scored_requests(model: PipelineModel | None, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score requests with the forest, falling back to the rain formula, else no answer.
 
+    Without a model the linear formula takes the forest's place for requests
+    that have what it needs.  ``scorer`` names what gave each answer.
+
     Hour and month are truncated toward zero; all other values are used as
     given.  Complete requests get the forest's output rounded to two
     decimals; others with a usable precipitation get the rain formula.
@@ -166,9 +169,13 @@ def scored_requests(model: PipelineModel, requests: DataFrame, keep: tuple[str,
         truncate_toward_zero(F.col("hour")).alias("hour"),
         truncate_toward_zero(F.col("month")).alias("month"),
     )
-    scored = rf.predict(rf.lenient_scoring_model(model), rf.with_features_complete(feats))
+    if model is None:
+        linear = served_linear_baseline(F.col("precipitation"), F.col("pressure"), F.col("humidity"))
+        scored = feats.withColumn("prediction", linear).withColumn("features_complete", F.col("prediction").isNotNull())
+    else:
+        scored = rf.predict(rf.lenient_scoring_model(model), rf.with_features_complete(feats))
     scorer = (
-        F.when(F.col("features_complete"), F.lit("forest"))
+        F.when(F.col("features_complete"), F.lit("linear_baseline" if model is None else "forest"))
         .when(~is_nan_or_null(F.col("precipitation")), F.lit("rain_baseline"))
         .otherwise(F.lit("none"))
     )

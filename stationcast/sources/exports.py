@@ -14,12 +14,22 @@ The line table has columns ``file_path string, line_no int, raw binary``.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.numbers import is_missing, parse_decimal_comma
-from stationcast.functions.text import decode_line, field_at, header_names, is_blank, split_fields, strip_ws
+from stationcast.functions.text import (
+    EXPORT_ENCODING,
+    SEPARATOR,
+    decode_line,
+    field_at,
+    header_names,
+    is_blank,
+    split_fields,
+    strip_ws,
+)
 from stationcast.functions.times import hour_of, month_of, parse_obs_time
 from stationcast.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, join_dimension, salted_join
 from stationcast.tables import work_root
@@ -96,16 +106,28 @@ def spread_for_parsing(lines: DataFrame, keys: tuple[str, ...] = ("file_path", "
     return lines.repartition(parallelism, *keys)
 
 
-def decoded_lines(export_lines: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class FileLayout:
+    """How export files are written: lines before the header, separator and encoding."""
+
+    skip_lines: int = PREAMBLE_LINES
+    separator: str = SEPARATOR
+    encoding: str = EXPORT_ENCODING
+
+
+STATION_LAYOUT = FileLayout()
+
+
+def decoded_lines(export_lines: DataFrame, layout: FileLayout = STATION_LAYOUT) -> DataFrame:
     """``file_path, line_no, text`` with the bytes decoded and one trailing CR dropped."""
-    return export_lines.select("file_path", "line_no", decode_line(F.col("raw")).alias("text"))
+    return export_lines.select("file_path", "line_no", decode_line(F.col("raw"), layout.encoding).alias("text"))
 
 
 def _header_position(names: Column, header: str) -> Column:
     return F.array_position(names, F.lit(header)).cast("int")
 
 
-def file_headers(export_lines: DataFrame) -> DataFrame:
+def file_headers(export_lines: DataFrame, layout: FileLayout = STATION_LAYOUT) -> DataFrame:
     """One row per file that has a header line.
 
     Columns: ``file_path``, ``header`` (trimmed names), ``pos_date``,
@@ -113,8 +135,8 @@ def file_headers(export_lines: DataFrame) -> DataFrame:
     ``missing_headers`` (required names the header lacks) and ``header_ok``.
     """
     header = (
-        decoded_lines(export_lines.filter(F.col("line_no") == HEADER_LINE))
-        .select("file_path", header_names(F.col("text")).alias("header"))
+        decoded_lines(export_lines.filter(F.col("line_no") == layout.skip_lines + 1), layout)
+        .select("file_path", header_names(F.col("text"), layout.separator).alias("header"))
     )
     names = F.col("header")
     positions = [
@@ -170,6 +192,7 @@ def bound_fields(
     headers: DataFrame,
     max_broadcast_files: int = DEFAULT_BROADCAST_MAX_ROWS,
     broadcast_headers: bool | None = None,
+    layout: FileLayout = STATION_LAYOUT,
 ) -> DataFrame:
     """Data lines with the text of each needed field, bound by the file's header names.
 
@@ -180,8 +203,8 @@ def bound_fields(
     them small); otherwise the join shuffles.
     """
     positions = headers.select("file_path", "pos_date", "pos_time", *[f"pos_{m}" for m in MEASUREMENTS])
-    data = spread_for_parsing(export_lines.filter(F.col("line_no") >= FIRST_DATA_LINE))
-    lines = decoded_lines(data).filter(~is_blank(F.col("text")))
+    data = spread_for_parsing(export_lines.filter(F.col("line_no") > layout.skip_lines + 1))
+    lines = decoded_lines(data, layout).filter(~is_blank(F.col("text")))
     if broadcast_headers is None:
         joined = join_dimension(lines, positions, "file_path", "left", max_broadcast_files)
     elif broadcast_headers:
@@ -189,7 +212,7 @@ def bound_fields(
     else:
         joined = salted_join(lines, positions, ["file_path"], "left", salt_by=("file_path", "line_no"))
     fields = F.col("fields")
-    return joined.withColumn("fields", split_fields(F.col("text"))).select(
+    return joined.withColumn("fields", split_fields(F.col("text"), layout.separator)).select(
         "file_path",
         "line_no",
         "text",
@@ -199,7 +222,7 @@ def bound_fields(
     )
 
 
-def raw_station_table(export_lines: DataFrame) -> DataFrame:
+def raw_station_table(export_lines: DataFrame, layout: FileLayout = STATION_LAYOUT) -> DataFrame:
     """The wide raw station table: one string column per needed export header.
 
     Columns ``source_file, line_no`` and the header names ``Data``,
@@ -207,7 +230,7 @@ def raw_station_table(export_lines: DataFrame) -> DataFrame:
     field text as written, so column order differences between files are
     already resolved.
     """
-    bound = bound_fields(export_lines, file_headers(export_lines))
+    bound = bound_fields(export_lines, file_headers(export_lines, layout), layout=layout)
     return bound.select(
         F.col("file_path").alias("source_file"),
         "line_no",

@@ -1,4 +1,4 @@
-"""Reading station export files from storage into the line table.
+"""Reading station export files from storage into the line table, and writing them.
 
 Each export file is one station-month (tens of kilobytes), so a file is the
 unit of parallelism: ``binaryFile`` gives one row per file, the bytes are
@@ -15,7 +15,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.sources.exports import raw_station_table
+from stationcast.functions.text import EXPORT_ENCODING
+from stationcast.sources.exports import FileLayout, raw_station_table
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
@@ -45,12 +46,36 @@ def read_export_files(spark: SparkSession, paths: str | list[str], root: str) ->
     )
 
 
-def read_station_csv(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+def read_station_csv(
+    spark: SparkSession, paths: str | list[str], root: str,
+    skip_lines: int = 8, sep: str = ";", encoding: str = EXPORT_ENCODING,
+) -> DataFrame:
     """Export files under ``paths`` as the wide raw station table.
 
-    The 8-line preamble is skipped, line 9 of each file is its header and
-    every later non-blank line is a row; fields are bound by header name per
+    The first ``skip_lines`` lines are skipped, the next one of each file is its
+    header and every later non-blank line is a row; fields are bound by header name per
     file, so files with different column orders read correctly.  Feed the
     result to ``stationcast.operators.cleaning.prepare_observations``.
     """
-    return raw_station_table(read_export_files(spark, paths, root))
+    return raw_station_table(read_export_files(spark, paths, root), FileLayout(skip_lines, sep, encoding))
+
+
+def write_export_files(lines: DataFrame, root: str) -> None:
+    """Write lines (``file_path``, ``line_no``, ``text``) as one text file per path below the new folder ``root``.
+
+    A file is written by one task in the order of its lines.  Spark names the
+    files that it writes, so each is then moved to its own path.
+    """
+    spark = lines.sparkSession
+    parts = f"{root.rstrip('/')}/parts"
+    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", "text")
+    as_written = {"sep": "\x01", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    ordered.write.partitionBy("file_path").options(encoding=EXPORT_ENCODING, **as_written).csv(parts)
+    written = spark.read.format("binaryFile").option("basePath", parts).load(parts).select("path", "file_path")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for row in written.toLocalIterator():
+        target = hadoop.Path(f"{root.rstrip('/')}/{row.file_path}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(hadoop.Path(row.path), target):
+            raise OSError(f"could not move an export file to {target}")
