@@ -23,12 +23,15 @@ from pyspark.sql.types import StringType
 
 from stationcast.tables import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-#: Elements whose content is not markup: it ends only at their own end tag.
-RAW = re.compile(r"<(script|style|textarea|title|noscript|template|iframe)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+TOKEN = re.compile(r"""<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""")
+#: Comments, and elements whose content is not markup: it ends only at their own end tag.
+RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+TAG_BEGINS = re.compile("</?[a-zA-Z]")
+#: Only these end a line of text.
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center colgroup dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search "
+    "section select summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta script source track wbr".split())
 IN_HEAD = frozenset("base head link meta script".split())
@@ -42,6 +45,11 @@ NAMES = r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*"""
 FURNITURE_NAME = re.compile(rf"{NAMES}(?:(?<![a-z])(?:{FURNITURE_WORDS}|sidebar)|(?<![\w-])widget)(?![a-z])", re.I)
 #: Names of the furniture itself.  Others, like "right-sidebar", may also describe the layout of what they wrap.
 OWN_NAME = re.compile(rf"{NAMES}(?<![\w-])(?:(?:{FURNITURE_WORDS}|widget)(?![a-z])|sidebar(?![\w-]))", re.I)
+#: Names that are furniture inside an article too: one of the words, or a known pair of them.
+WHOLE_NAME = re.compile(
+    rf"{NAMES}(?<![\w-])(?:{FURNITURE_WORDS}|widget|sidebar|(?:cookie|ad|comment|share|social|related|newsletter|promo)s?-"
+    r"(?:notices?|banner|bar|box|buttons?|links?|list|section|posts?|articles?|signup|form|popup|slot|unit))(?![\w-])", re.I
+)
 #: Furniture that may hold article elements of its own, such as readers' comments and teasers.
 OTHER_ARTICLES = re.compile(rf"{NAMES}(?<![\w-])(?:comments?|related)(?![a-z])", re.I)
 #: Elements that a start tag ends if their own end tag is left out, and those it does not look beyond.
@@ -97,13 +105,17 @@ class OpenElements:
 
 
 @lru_cache(maxsize=10_000)
-def region_kind(name: str, attributes: str) -> str:
-    """What an element is to the page: an article, one of three kinds of furniture, or nothing special (empty)."""
+def region_kind(name: str, attributes: str, in_article: bool = False) -> str:
+    """What an element is to the page: an article, one of three kinds of furniture, or nothing special (empty).
+
+    In an article only a whole name says that an element is furniture: a table
+    of class ``share-price`` belongs to the text.
+    """
     if name in ("article", "main"):
         return "article"
     if name in ("html", "body") or name in VOID:
         return ""
-    named = attributes and FURNITURE_NAME.search(attributes)
+    named = attributes and (WHOLE_NAME if in_article else FURNITURE_NAME).search(attributes)
     if name in ("aside", "footer", "nav") or named and OTHER_ARTICLES.search(attributes):
         return "other"
     if name in FURNITURE and name != "form" or named and OWN_NAME.search(attributes):
@@ -154,9 +166,10 @@ def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
         parts.clear()
         in_link = own_words = False
 
-    html = RAW.sub("<script>", html)
+    html = RAW.sub("", html)
     at = 0
-    for tag in TOKEN.finditer(html):
+    # Behind the last ">" no tag ends, so none is looked for.
+    for tag in TOKEN.finditer(html, 0, html.rfind(">") + 1):
         text = html[at : tag.start()]
         if elements.stack[-1][0] == "head" and text.strip():
             end_line()
@@ -167,15 +180,15 @@ def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
         if not tag[2]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
-        kind = "" if closing else region_kind(name, tag[3])
+        kind = "" if closing else region_kind(name, tag[3], elements.count["article"] + elements.count["main"] > 0)
         # Inline elements matter only if they are furniture or may end such an element.
-        if name in INLINE and not kind and not elements.count[name]:
+        if name not in BLOCKS and not kind and not elements.count[name]:
             if name == "br":
                 parts.append(" ")
             elif name == "a":
                 in_link = not closing and HREF.search(tag[3]) is not None
             continue
-        if name not in INLINE or kind or closing:
+        if name in BLOCKS or kind or closing:
             end_line()
         if closing:
             elements.end((name,), TABLE if name in TABLE_PARTS else () if name == "table" else CELLS)
@@ -194,8 +207,10 @@ def text_lines(html: str) -> tuple[list[str], list[bool], list[bool]]:
             region = len(kinds) - 1
         elements.open(name, region)
         own_words = own_words or name in HEADINGS
-    parts.append(html[at:])
-    own_words = own_words or not in_link and WORD.search(html, at) is not None
+    unfinished = TAG_BEGINS.search(html, at)
+    rest = html[at : unfinished.start() if unfinished else len(html)]
+    parts.append(rest)
+    own_words = own_words or not in_link and WORD.search(rest) is not None
     end_line()
     sizes = [0] * len(kinds)
     for line, place in zip(lines, places, strict=True):

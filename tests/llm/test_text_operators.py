@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tracemalloc
+import time
 import zlib
 
 import numpy as np
@@ -186,3 +187,20 @@ def test_longest_rule_decides(spark, url, host, path, rule, verdict):
     rows = judge_urls(pages, SITE_RULES).filter("page_id = 1").collect()
     assert [tuple(r) for r in rows] == [(1, host, path, rule, verdict)] * 2
     assert judge_urls(pages.filter(F.lit(False)), SITE_RULES).count() == 0
+
+
+def test_only_block_elements_end_a_line_and_words_in_names_keep_article_parts():
+    # A made-up article whose class names hold words of page furniture.
+    page = (
+        '<article><p>One <script>x("</p>")</script>line <label>of</label> <x-y>text</x-y>.</p>'
+        '<section id="related-work"><p>Work.</p></section><table class="share-price"><tr><td>5</td></tr></table>'
+        '<div class="cookie-notice">no</div><div class="share">no</div><!-- <script> --><p>End.</p></article>'
+    )
+    assert main_text(page).split("\n\n") == ["One line of text.", "Work.", "5", "End."]
+
+
+@pytest.mark.parametrize("tail", ["<a" + "b" * 100_000, "<a " * 40_000, "<a href='" + "x" * 100_000, '<a "' * 30_000])
+def test_pages_that_end_in_an_unclosed_tag_take_no_time(tail):
+    start = time.perf_counter()
+    assert main_text(f"<p>Text here.</p>{tail}") == "Text here."
+    assert time.perf_counter() - start < 1
