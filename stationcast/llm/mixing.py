@@ -101,8 +101,9 @@ def mix_sources(
 ) -> DataFrame:
     """One row per document: key, ``size`` in words, ``source_size``, ``target``, ``copies`` and ``taken`` words.
 
-    ``preference`` (positive, 1 by default) multiplies a document's odds of
-    inclusion.  Draws hash the key, so reruns agree; rows that repeat a key in
+    ``preference`` (positive) multiplies a document's odds of inclusion.  By
+    default it grows with the logarithm of the size, so scraps of text are the
+    first to stay out.  Draws hash the key, so reruns agree; rows that repeat a key in
     a source are taken or left together.  A null text has no words, null is a
     source of its own, and an empty table gives an empty result.  Other
     columns are ignored.
@@ -111,8 +112,9 @@ def mix_sources(
         F.col(key).alias("key"),
         F.col(source).alias("source"),
         word_count(F.col(text)).alias("size"),
-        (F.lit(1.0) if preference is None else preference).alias("preference"),
+        (F.lit(None).cast("double") if preference is None else preference).alias("preference"),
     )
+    sizes = sizes.withColumn("preference", F.coalesce("preference", F.log1p("size") + 1))
     sizes = stored(sizes, "mix-sizes")
     targets = stored(source_targets(sizes, weights, share, most_copies), "mix-targets")
     targets = targets.withColumnRenamed("source", "target_source")

@@ -119,7 +119,7 @@ def score_text(text: str | None, model: ToxicityModel) -> tuple[float, int, int]
     """Score of a text, and where its most toxic sentence starts and ends (0 and 0 if none has a known word)."""
     clean = -np.logaddexp(0, model.constant)
     worst, begin, end, at = model.constant, 0, 0, 0
-    lower = (text or "").lower()
+    lower = (text or "").replace("\u0130", "i").lower()  # the only letter that grows in lower case
     known = model.weights.keys()
     if known.isdisjoint(word_starts(lower)):
         return float(-np.expm1(clean)), 0, 0

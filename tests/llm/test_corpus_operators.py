@@ -61,6 +61,20 @@ def test_mix_shares_by_weight_and_reshares_what_full_sources_leave(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_inclusion_follows_the_documents_odds(spark):
+    """Many alike sources, each cut to half: whoever has four times the odds is in the mix about as much more often."""
+    docs = spark.range(8_000).selectExpr("id AS doc_id", "concat('s', id % 400) AS source", "repeat('w ', 10) AS text", "id < 4000 AS liked")
+    halves = mix_sources(docs, weights=(1,), share=0.5, preference=F.when(F.col("liked"), 4.0).otherwise(1.0))
+    taken = dict(halves.groupBy(F.col("doc_id") < 4_000).agg(F.avg("copies")).collect())
+    assert taken[True] + taken[False] == pytest.approx(1, abs=0.02)
+    odds = {liked: chance / (1 - chance) for liked, chance in taken.items()}
+    assert 3 < odds[True] / odds[False] < 5
+    # Without a preference, size decides: scraps stay out more often than long texts.
+    uneven = docs.withColumn("text", F.expr("repeat('w ', IF(liked, 200, 2))"))
+    taken = dict(mix_sources(uneven, weights=(1,), share=0.5).groupBy(F.col("doc_id") < 4_000).agg(F.avg("copies")).collect())
+    assert taken[True] > taken[False] + 0.1
+
+
 def test_toxicity_finds_held_out_documents_and_the_sentence(spark, base):
     labels = spark.read.parquet(f"{base}/labels.parquet")
     rows = document_toxicity(spark, base).join(labels, "doc_id").filter("held_out").collect()
@@ -76,6 +90,8 @@ def test_toxicity_combines_sentences_and_survives_one_label():
     model = train(texts, np.array([0] * 40 + [1] * 20))
     one, begin, end = score_text("All is fine. You vile thing. Bye.", model)
     assert "All is fine. You vile thing. Bye."[begin:end] == "You vile thing."
+    accented = "İ İ İ. You vile thing. Bye."
+    assert accented[slice(*score_text(accented, model)[1:])] == "You vile thing."
     assert score_text("vile. vile! ok", model)[0] > one > score_text("All fine.", model)[0]
     assert score_text("such vile talk. end", model)[0] > 0.5 > score_text("All fine.", model)[0]
     assert score_text(None, model) == score_text("", model)
