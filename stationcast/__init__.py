@@ -10,4 +10,4 @@ Subpackages:
 - ``streaming``: the same work run continuously over arriving logs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

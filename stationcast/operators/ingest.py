@@ -99,8 +99,7 @@ def lenient_observations(parsed: DataFrame) -> DataFrame:
     number.  Missing readings, and hour and month when the time does not
     parse, take the fixed defaults, so no output value is null.
     """
-    any_bad = F.greatest(*[F.col(f"bad_{m}") for m in MEASUREMENTS])
-    return parsed.filter(~any_bad).select(
+    return parsed.filter(~F.col("any_bad")).select(
         "file_path",
         "line_no",
         *[F.coalesce(F.col(m), F.lit(OBSERVATION_DEFAULTS[m])).alias(m) for m in MEASUREMENTS],
@@ -119,6 +118,7 @@ def ingest_rows(parsed: DataFrame) -> DataFrame:
     is_reject = F.col("reason").isNotNull()
     return parsed.select(
         *OBSERVATION_COLUMNS,
+        "any_bad",
         "reason",
         F.when(is_reject, F.col("text")).alias("raw_text"),
         F.when(is_reject, F.lit("rejects")).otherwise(F.lit("observations")).alias("table"),

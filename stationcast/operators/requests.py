@@ -60,7 +60,11 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
 
 
 def fill_request_defaults(requests: DataFrame) -> DataFrame:
-    """Replace null or NaN features with the form defaults; truncate hour and month to integers."""
+    """Replace null or NaN features with the form defaults; truncate hour and month to integers.
+
+    An hour or month too large for an integer, or infinite, takes the default too.
+    """
+
     def filled(name: str) -> Column:
         c = F.col(name)
         return F.when(is_nan_or_null(c), F.lit(float(FEATURE_DEFAULTS[name]))).otherwise(c)
@@ -70,8 +74,10 @@ def fill_request_defaults(requests: DataFrame) -> DataFrame:
         filled("precipitation").alias("precipitation"),
         filled("pressure").alias("pressure"),
         filled("humidity").alias("humidity"),
-        truncate_toward_zero(filled("hour")).try_cast("int").alias("hour"),
-        truncate_toward_zero(filled("month")).try_cast("int").alias("month"),
+        *(
+            F.coalesce(truncate_toward_zero(filled(name)).try_cast("int"), F.lit(int(FEATURE_DEFAULTS[name]))).alias(name)
+            for name in ("hour", "month")
+        ),
     )
 
 

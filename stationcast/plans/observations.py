@@ -111,8 +111,7 @@ def observation_label_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fill_observation_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenient conversion: skip lines with unconvertible text, fill missing values with defaults."""
-    parsed = parsed_lines(spark, base_dir)
-    return lenient_observations(parsed)
+    return lenient_observations(ingested_lines(spark, base_dir))
 
 
 def ingest_capped_observations(spark: SparkSession, base_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:

@@ -251,8 +251,8 @@ def parsed_data_lines(
     Data lines are lines from 10 on that are not blank.  Returns the
     observation columns plus ``text`` (the decoded line), ``reason`` (null
     for a usable observation, else ``bad_time``, ``missing_value`` or
-    ``bad_number``) and, per measurement, ``missing_<m>`` and ``bad_<m>``
-    flags.  A file without a header line binds no fields.  The per-file
+    ``bad_number``), ``any_bad`` (a measurement holds text that is no number)
+    and, per measurement, ``missing_<m>`` and ``bad_<m>`` flags.  A file without a header line binds no fields.  The per-file
     header positions are broadcast when ``broadcast_headers`` says so (or,
     when it is None, when a count proves them small); otherwise the join
     shuffles.
@@ -293,6 +293,7 @@ def parsed_data_lines(
         month_of(F.col("obs_time")).alias("month"),
         *[F.col(f"missing_{m}") for m in MEASUREMENTS],
         *[bad[m].alias(f"bad_{m}") for m in MEASUREMENTS],
+        any_bad.alias("any_bad"),
         reason.alias("reason"),
     )
     # The one-element generator fixes the parsed values as its output.  A later
@@ -309,6 +310,7 @@ def parsed_data_lines(
         "text",
         *[f"missing_{m}" for m in MEASUREMENTS],
         *[f"bad_{m}" for m in MEASUREMENTS],
+        "any_bad",
         "reason",
     )
 
