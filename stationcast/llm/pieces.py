@@ -35,9 +35,11 @@ UNIGRAM, BPE = 1, 2
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: A worker remembers so many encoded words, and as many from before that were in use again since.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 120_000
 #: So many characters in all; texts without spaces are single long words.
-REMEMBERED_CHARACTERS = 1 << 22
+REMEMBERED_CHARACTERS = 1 << 21
+#: Texts are encoded so many bytes at a time, so that few new words are added at once.
+SLICE_BYTES = 2 << 20
 #: Id lists are decoded so many ids at a time; a longer list is decoded alone.
 SLICE_IDS = 1 << 20
 #: Marked words of a text in which spaces stand together.
@@ -150,7 +152,7 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text; none for null and empty texts."""
-        parts = [self.encode_slice(part) for part in slices(texts)]
+        parts = [self.encode_slice(part) for part in slices(texts, SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def encode_slice(self, texts: pa.Array) -> pa.Array:
