@@ -203,7 +203,7 @@ def bound_fields(
     them small); otherwise the join shuffles.
     """
     positions = headers.select("file_path", "pos_date", "pos_time", *[f"pos_{m}" for m in MEASUREMENTS])
-    data = spread_for_parsing(export_lines.filter(F.col("line_no") > layout.skip_lines + 1))
+    data = spread_for_parsing(export_lines.filter(F.col("line_no") >= layout.skip_lines + 2))
     lines = decoded_lines(data, layout).filter(~is_blank(F.col("text")))
     if broadcast_headers is None:
         joined = join_dimension(lines, positions, "file_path", "left", max_broadcast_files)
