@@ -116,27 +116,53 @@ def replies(messages: DataFrame) -> DataFrame:
     return votes.groupBy("conv_id", "turn").agg(best.alias("most")).select("conv_id", "turn", F.col("most.origin").alias("parent"))
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """Each message's turns from the start of its thread to itself (``path``).
-
-    Every round doubles the distance that paths reach back, so a thread of
-    ``n`` replies takes about log2 ``n`` rounds.
+def neighbours_in_order(messages: DataFrame) -> DataFrame:
+    """Add ``earlier``, the message before with the same parent, and ``last_reply``, a message's latest reply."""
+    family, block = F.coalesce(F.col("parent").cast("string"), F.lit("")), F.floor(F.col("turn") / BLOCK_TURNS)
+    rows = messages.select("conv_id", "turn", "parent", family.alias("family"), block.alias("block"))
+    blocks = rows.groupBy("conv_id", "family", "block").agg(F.max("turn").alias("last"))
+    before = F.lag("last").over(W.partitionBy("conv_id", "family").orderBy("block"))
+    near = F.lag("turn").over(W.partitionBy("conv_id", "family", "block").orderBy("turn"))
+    rows = rows.withColumn("near", near).join(blocks.withColumn("last", before), ["conv_id", "family", "block"])
+    latest = messages.dropna(subset=["parent"]).groupBy("conv_id", F.col("parent").alias("turn")).agg(F.max("turn").alias("last_reply"))
+    rows = rows.select("conv_id", "turn", "parent", F.coalesce("near", "last").alias("earlier"))
+    return rows.join(latest, ["conv_id", "turn"], "left")
+
+
+def reading_order(messages: DataFrame) -> DataFrame:
+    """Each message's ``depth`` below the start of its thread and ``position`` in its conversation, replies after their parent.
+
+    A walk through the threads opens every message, visits its replies and
+    closes it.  Each step knows the step before it, and what lies between;
+    every round doubles that distance, so ``n`` messages take about log2 ``n``
+    rounds over two rows for each.
     """
-    path = F.when(F.col("parent").isNull(), F.array("turn")).otherwise(F.array("parent", "turn"))
-    current = stored(messages.select("conv_id", "turn", F.col("parent").alias("next"), path.alias("path")), "reply-paths")
-    while (growing := current.filter("next is not null")).limit(1).count():
-        earlier = current.select("conv_id", F.col("turn").alias("next"), F.col("next").alias("further"), F.col("path").alias("head"))
-        longer = F.concat("head", F.slice("path", F.lit(2), F.size("path"))).alias("path")
-        joined = growing.join(earlier, ["conv_id", "next"]).select("conv_id", "turn", F.col("further").alias("next"), longer)
-        current = stored(current.filter("next is null").unionByName(joined), "reply-paths")
-    return current.select("conv_id", "turn", "path")
+    opening, earlier, parent = F.col("turn") * 2, F.col("earlier") * 2 + 1, F.col("parent") * 2
+    steps = F.array(
+        F.struct(opening.alias("step"), F.coalesce(earlier, parent).alias("before")),
+        F.struct((opening + 1).alias("step"), F.coalesce(F.col("last_reply") * 2 + 1, opening).alias("before")),
+    )
+    opens = F.pmod("before", F.lit(2)) == 0
+    deeper = F.when(opens, 1).when(F.col("before").isNotNull(), -1).otherwise(0)
+    walk = neighbours_in_order(messages).select("conv_id", F.inline(steps))
+    walk = walk.select("*", F.when(opens, 1).otherwise(0).cast("long").alias("position"), deeper.cast("long").alias("depth"))
+    walk = stored(walk, "reading-order")
+    while (moving := walk.filter("before is not null")).limit(1).count():
+        reached = walk.select(
+            "conv_id", F.col("step").alias("before"), F.col("before").alias("further"), F.col("position").alias("p"), F.col("depth").alias("d")
+        )
+        moved = moving.join(reached, ["conv_id", "before"]).select(
+            "conv_id", "step", F.col("further").alias("before"), (F.col("position") + F.col("p")).alias("position"), (F.col("depth") + F.col("d")).alias("depth")
+        )
+        walk = stored(walk.filter("before is null").unionByName(moved), "reading-order")
+    return walk.filter("step % 2 = 0").select("conv_id", F.expr("step div 2").alias("turn"), "position", F.col("depth").cast("int").alias("depth"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """One row per message: ``conv_id``, ``turn``, ``role``, ``parent``, ``depth``, ``path`` and ``text`` without quotes.
+    """One row per message: ``conv_id``, ``turn``, ``role``, ``parent``, ``depth``, ``position`` and ``text`` without quotes.
 
-    Ordering a conversation by ``path`` lists every message before its
-    replies.  ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A message
+    ``position`` counts from 0 in reading order: every message comes before its
+    replies, and these before the next message.  ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  A message
     that quotes nothing known starts a thread (``parent`` is null, ``depth``
     0); one that only quotes keeps an empty text.  Rows without a conversation
     or turn are left out; of rows that repeat both, the one with the least text
@@ -147,6 +173,5 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     rows = stored(rows.select("conv_id", "turn", "message.role", "message.text"), "messages")
     linked = rows.select("conv_id", "turn").join(replies(rows), ["conv_id", "turn"], "left")
     linked = stored(linked, "replies")
-    found = rows.join(linked, ["conv_id", "turn"]).join(reply_paths(linked), ["conv_id", "turn"])
-    depth = (F.size("path") - 1).alias("depth")
-    return found.select("conv_id", "turn", "role", "parent", depth, "path", own_text(F.col("text")).alias("text"))
+    found = rows.join(linked, ["conv_id", "turn"]).join(reading_order(linked), ["conv_id", "turn"])
+    return found.select("conv_id", "turn", "role", "parent", "depth", "position", own_text(F.col("text")).alias("text"))

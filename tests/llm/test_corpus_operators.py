@@ -11,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stationcast.llm import ngram_join
+from stationcast.llm import ngram_join, pivot_index
 from stationcast.llm.components import connected_components
 from stationcast.llm.mixing import document_mix, mix_sources
 from stationcast.llm.ngram_join import link_documents
 from stationcast.llm.pivot_index import link_near_vectors
-from stationcast.llm.quoted_threads import link_quotations
+from stationcast.llm.quoted_threads import link_quotations, reading_order
 from stationcast.llm.toxicity import document_toxicity, score_text, train
 from stationcast.llm.vector_search import top_products
 
@@ -144,6 +144,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert link_near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_crowded_vectors_are_linked_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pivot_index, "BLOCK_VECTORS", 16)
+    rng = np.random.default_rng(6)
+    crowd = rng.normal(size=32) + rng.normal(size=(400, 32)) * 0.13
+    points = np.concatenate([crowd, rng.normal(size=(200, 32))])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = units @ units.T >= 0.98
+    # Two vectors of another length, which may have no pivot.
+    rows = [*((i, p.tolist(), 1) for i, p in enumerate(points)), (600, [1.0, 2.0], 1), (601, [1.0, 2.1], 1)]
+    found = {r.vec_id: r for r in link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    counts = near.sum(axis=1) - 1
+    assert all(found[i].n_links <= counts[i] for i in range(600))
+    share = sum(found[i].n_links for i in range(600)) / counts.sum()
+    assert counts.sum() > 10_000 and share >= 0.9, (counts.sum(), share)
+    assert found[601].component_id == 600 and found[600].n_links == 1
+
+
 def test_one_large_family_over_many_groups_is_linked_whole(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "GROUP_DOCUMENTS", 16)
     rng = random.Random(8)
@@ -202,8 +219,8 @@ def test_replies_are_ordered_without_their_quotes(spark):
         (2, 0, "user", "> quoted from elsewhere\nHello", 0),
         (None, 1, "user", "lost", 0),
     ]
-    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, path int")
-    found = [(r.conv_id, r.turn, r.parent, r.depth, r.text) for r in link_quotations(messages).orderBy("conv_id", "path").collect()]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, position int")
+    found = [(r.conv_id, r.turn, r.parent, r.depth, r.text) for r in link_quotations(messages).orderBy("conv_id", "position").collect()]
     assert found == [
         (1, 0, None, 0, "Is it raining?\nI see clouds."),
         (1, 1, 0, 1, "Yes."),
@@ -215,6 +232,22 @@ def test_replies_are_ordered_without_their_quotes(spark):
     assert link_quotations(messages.limit(0)).count() == 0
 
 
+def test_reading_order_equals_a_walk_through_the_threads(spark):
+    rng = random.Random(5)
+    parents = {t: None if rng.random() < 0.05 else rng.choice([t - 1, rng.randrange(t)]) if t else None for t in range(700)}
+    chain = {t: t - 1 if t else None for t in range(100)}
+    wanted = []
+    for conversation, tree in enumerate((parents, chain)):
+        waiting = [(t, 0) for t in sorted(tree, reverse=True) if tree[t] is None]
+        for position in range(len(tree)):
+            turn, depth = waiting.pop()
+            wanted.append((conversation, turn, position, depth))
+            waiting += [(t, depth + 1) for t in sorted(tree, reverse=True) if tree[t] == turn]
+    rows = [(c, t, p) for c, tree in enumerate((parents, chain)) for t, p in tree.items()]
+    found = reading_order(spark.createDataFrame(rows, "conv_id long, turn int, parent int"))
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+
+
 def test_repeated_lines_and_empty_messages_keep_their_replies(spark):
     #: A made-up mail thread in which several messages say the same.
     rows = [
