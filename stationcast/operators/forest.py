@@ -44,13 +44,15 @@ def forest_estimator(num_trees: int = 10, max_depth: int = 5, seed: int = 42) ->
     )
 
 
-def fit_forest(train: DataFrame, num_trees: int = 10, max_depth: int = 5, seed: int = 42) -> PipelineModel:
+def fit_forest(
+    train: DataFrame, num_trees: int = 10, max_depth: int = 5, seed: int = 42, features: Sequence[str] = FEATURES
+) -> PipelineModel:
     """Fit the forest on training rows, keeping the assembled input cached only during the fit.
 
     The cache spills to disk when it does not fit in memory, and a lost
     executor's blocks are recomputed from the (deterministic) lineage.
     """
-    asm = assembler()
+    asm = assembler(features)
     assembled = asm.transform(train).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if assembled.limit(1).count() == 0:
