@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stationcast.functions.times import instant_as_wall_time, wall_time_as_instant
 from stationcast.operators.requests import normalise_station_code
@@ -26,13 +26,29 @@ REPEAT_HORIZON = "1 day"
 # Requests may reach the log this long after they were made and still count.
 LATE_HORIZON = "5 days"
 
+# Every batch loads and commits every partition of a query's state, however few
+# rows it has, so the few days of requests kept are spread over a few partitions.
+STATE_PARTITIONS = 24
+
 COUNTS_SCHEMA = "station_code string, window_start timestamp_ntz, requests bigint"
 
 
-def _start(writer, checkpoint: str, available_now: bool):
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool, output_path: str | None = None
+) -> StreamingQuery:
+    """Start a query with at most ``STATE_PARTITIONS`` partitions of state.
+
+    The checkpoint keeps the number of its first start; the session's own
+    setting is as before afterwards.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start(output_path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def distinct_arrivals(log: DataFrame) -> DataFrame:
@@ -58,7 +74,7 @@ def start_baseline_scoring(
         served_linear_baseline(F.col("precipitation"), F.col("pressure"), F.col("humidity")).alias("served"),
     )
     w = served.writeStream.format("parquet").outputMode("append")
-    return _start(w, checkpoint, available_now).start(output_path)
+    return _start(log.sparkSession, w, checkpoint, available_now, output_path)
 
 
 def start_forest_scoring(
@@ -67,7 +83,7 @@ def start_forest_scoring(
     """Score each request once with a fixed saved forest (rain formula as fallback)."""
     scored = scored_requests(model, distinct_arrivals(log))
     w = scored.writeStream.format("parquet").outputMode("append")
-    return _start(w, checkpoint, available_now).start(output_path)
+    return _start(log.sparkSession, w, checkpoint, available_now, output_path)
 
 
 def start_request_counts(
@@ -90,7 +106,7 @@ def start_request_counts(
     )
     table = EpochTable(spark, table_path)
     w = counted.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    return _start(w, checkpoint, available_now).start()
+    return _start(log.sparkSession, w, checkpoint, available_now)
 
 
 def read_request_counts(spark: SparkSession, table_path: str) -> DataFrame:

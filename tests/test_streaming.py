@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stationcast.streaming.requests import read_request_counts, start_baseline_scoring, start_request_counts
+from stationcast.streaming.requests import (
+    STATE_PARTITIONS,
+    read_request_counts,
+    start_baseline_scoring,
+    start_request_counts,
+)
 
 SCHEMA = (
     "request_id long, requested_at timestamp_ntz, received_at timestamp_ntz, station_code string, "
@@ -65,3 +70,15 @@ def test_baseline_scoring_stream_serves_each_request_once(spark, tmp_path):
     served = dict(got)
     expected_5 = round(25.0 + 2.675 * 0.1 + (1013.0 - 1013.0) * 0.01 + (50.0 - 50.0) * 0.05, 2)
     assert served[1] == 26.0 and served[3] is None and served[5] == expected_5
+
+
+def test_state_has_few_partitions_whatever_the_session_shuffles_with(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "60")
+    session.createDataFrame(_batches()[0], SCHEMA).write.parquet(str(tmp_path / "landing"))
+    source = session.readStream.schema(SCHEMA).parquet(str(tmp_path / "landing"))
+    query = start_request_counts(session, source, str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert session.conf.get("spark.sql.shuffle.partitions") == "60"
+    used = [op.numShufflePartitions for progress in query.recentProgress for op in progress.stateOperators]
+    assert used and set(used) == {STATE_PARTITIONS}
