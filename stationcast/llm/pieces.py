@@ -41,7 +41,8 @@ REMEMBERED_CHARACTERS = 1 << 21
 #: Texts are encoded so many bytes at a time, so that few new words are added at once.
 SLICE_BYTES = 2 << 20
 #: Id lists are decoded so many ids at a time; a longer list is decoded alone.
-SLICE_IDS = 1 << 20
+#: Each takes up to some 100 bytes while its slice is decoded.
+SLICE_IDS = 1 << 18
 #: Marked words of a text in which spaces stand together.
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 

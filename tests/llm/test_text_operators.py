@@ -64,6 +64,20 @@ def test_memory_for_a_text_without_spaces_grows_with_its_length():
     assert most < 1000 * len(text)
 
 
+def test_a_batch_of_many_ids_is_decoded_in_little_memory():
+    model = PieceModel(PIECES)
+    text = "the station reports rain and wind " * 20
+    ids = pa.array(model.encode(pa.array([text])).to_pylist() * 8_000, pa.list_(pa.int32()))
+    tracemalloc.start()
+    try:
+        texts = model.decode(ids)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids.flatten()) > 900_000 and texts.to_pylist() == [text] * 8_000
+    assert most < 40 << 20
+
+
 def test_unigram_pieces_take_the_best_sum_of_scores(tmp_path):
     proto = sentencepiece_model_pb2.ModelProto()
     with open(PIECES, "rb") as f:
