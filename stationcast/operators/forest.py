@@ -95,11 +95,11 @@ def predict(model: PipelineModel, df: DataFrame, output: str = "prediction") ->
 
 
 def lenient_scoring_model(model: PipelineModel) -> PipelineModel:
-    """The same forest behind an assembler that keeps incomplete rows (as NaN) instead of failing.
+    """The same forest, but incomplete rows are kept (as NaN, or in a bin of their own) instead of failing.
 
     Callers choose another answer for such rows; their forest output is ignored.
     """
-    return PipelineModel(stages=[assembler(handle_invalid="keep"), forest_of(model)])
+    return PipelineModel(stages=[s.copy({s.handleInvalid: "keep"}) if s.hasParam("handleInvalid") else s for s in model.stages])
 
 
 def with_features_complete(df: DataFrame) -> DataFrame:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.hashing import unit_hash
 from stationcast.functions.times import start_of_month
 from stationcast.operators import forest as rf
+from stationcast.operators.counted_forests import CountedForests
 from stationcast.operators.merge import KEY, file_first_arrival
 from stationcast.operators.metrics import error_metrics, residual
 from stationcast.operators.sampling import DEFAULT_SEED, split_side
+from stationcast.operators.scoring import FEATURES
 from stationcast.plans.current import current
 from stationcast.plans.forest import load_model, scored_requests
 from stationcast.plans.observations import OBSERVATION_KEY, ingest_state, observations
@@ -26,8 +26,6 @@ NO_VERSION = "none"
 FOLDS = 3
 #: Trees and depths to choose from.
 SIZES = tuple((trees, depth) for trees in (10, 20) for depth in (5, 10))
-#: Forests fitted at the same time.
-PARALLEL_FITS = 4
 
 
 def arrived_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,32 +106,21 @@ def tune_forest_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A row's fold is a hash of its station and hour.  Every size scores each row
     once, by the forest that has not seen its fold; the least error over all
-    rows wins, then fewer trees, then less depth.
+    rows wins, then fewer trees, then less depth.  All forests grow from one
+    count of equal rows, and trees that two sizes share are grown once.
     """
     fold = F.floor(unit_hash("fold", DEFAULT_SEED, KEY) * FOLDS).cast("int")
-    rows = store_table(current(spark, base_dir).withColumn("fold", fold), "folds")
-
-    def squared_error(task: tuple[int, int, int]) -> tuple[int, int, int, float]:
-        trees, depth, left_out = task
-        held = rows.filter(F.col("fold") == left_out)
-        if held.isEmpty() or rows.filter(F.col("fold") != left_out).isEmpty():
-            return trees, depth, 0, 0.0
-        model = rf.fit_forest(rows.filter(F.col("fold") != left_out), trees, depth)
-        error = F.col("temperature") - F.col("prediction")
-        n, total = rf.predict(model, held).agg(F.count("*"), F.sum(error * error)).first()
-        return trees, depth, n, total
-
-    tasks = [(*size, left_out) for size in SIZES for left_out in range(FOLDS)]
-    with ThreadPool(PARALLEL_FITS) as pool:
-        scores = pool.map(inheritable_thread_target(spark)(squared_error), tasks)
+    forests = CountedForests(current(spark, base_dir).withColumn("fold", fold), KEY, FEATURES, "temperature", part="fold")
     results = []
-    for size in SIZES:
-        n = sum(s[2] for s in scores if s[:2] == size)
-        total = sum(s[3] for s in scores if s[:2] == size)
-        results.append(((total / n) ** 0.5 if n else None, *size, n))
+    for trees, depth in SIZES:
+        n, total = 0, 0.0
+        for left_out, held in forests.sizes.items():
+            if len(forests.sizes) > 1:
+                n += held
+                total += forests.squared_error(forests.fit(trees, depth, left_out), left_out)
+        results.append(((total / n) ** 0.5 if n else None, trees, depth, n))
     best = min(results, key=lambda r: (r[0] is None, r[0] or 0.0, *r[1:]))
     if best[0] is not None:
-        model = rf.fit_forest(rows, best[1], best[2])
-        model.write().save(fresh_output_path(spark, base_dir, "tuned-forest") + "/model")
+        forests.fit(best[1], best[2]).write().save(fresh_output_path(spark, base_dir, "tuned-forest") + "/model")
     table = [(trees, depth, n, rmse, (trees, depth) == best[1:3]) for rmse, trees, depth, n in results]
     return spark.createDataFrame(table, "trees int, depth int, n bigint, rmse double, chosen boolean")
