@@ -8,11 +8,12 @@ Scoring is a JVM projection with no Python in the loop.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,36 @@ def fit_forest(
 
     The cache spills to disk when it does not fit in memory, and a lost
     executor's blocks are recomputed from the (deterministic) lineage.
+    Rows that come with their ``features`` vector are not cached again, so
+    that several fits can share one cache.
     """
     asm = assembler(features)
-    assembled = asm.transform(train).select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = "features" in train.columns
+    assembled = (train if shared else asm.transform(train)).select("features", LABEL)
+    if not shared:
+        assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if assembled.limit(1).count() == 0:
             raise ValueError("no training rows to fit the temperature forest")
         rf_model = forest_estimator(num_trees, max_depth, seed).fit(assembled)
     finally:
-        assembled.unpersist()
+        if not shared:
+            assembled.unpersist()
     return PipelineModel(stages=[asm, rf_model])
 
 
+def forest_by_version(models: Mapping[dt.datetime, PipelineModel], version: str) -> PipelineModel:
+    """One model that answers each row with the forest of the instant in its column ``version``.
+
+    The rows are read once for all forests, and each is scored by its own forest only.
+    """
+    answers = [f"answer_{i}" for i in range(len(models))]
+    forests = [forest_of(model).setPredictionCol(name) for model, name in zip(models.values(), answers)]
+    cases = " ".join(f"WHEN TIMESTAMP_NTZ '{instant}' THEN {name}" for instant, name in zip(models, answers))
+    chosen = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(answers)}), CASE {version} {cases} END AS prediction FROM __THIS__")
+    return PipelineModel(stages=[assembler(), *forests, chosen])
+
+
 def forest_of(model: PipelineModel) -> RandomForestRegressionModel:
     return model.stages[-1]
 

@@ -9,6 +9,8 @@ training wrote for the same version of the line table, also in later sessions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +20,7 @@ from stationcast.functions.numbers import is_nan_or_null, round_half_even_2
 from stationcast.operators import forest as rf
 from stationcast.operators.metrics import equal_width_histogram, error_metrics, residual
 from stationcast.operators.sampling import assign_split
-from stationcast.operators.scoring import FEATURES, linear_baseline, rain_baseline, served_linear_baseline, truncate_toward_zero
+from stationcast.operators.scoring import FEATURES, linear_baseline, rain_baseline, truncate_toward_zero
 from stationcast.plans.observations import OBSERVATION_KEY, observations
 from stationcast.plans.requests import dedupe_requests as distinct_requests
 from stationcast.tables import committed_folders, fresh_output_path, output_path, table_path, table_signature
@@ -170,8 +172,9 @@ def scored_requests(model: PipelineModel | None, requests: DataFrame, keep: tupl
         truncate_toward_zero(F.col("month")).alias("month"),
     )
     if model is None:
-        linear = served_linear_baseline(F.col("precipitation"), F.col("pressure"), F.col("humidity"))
-        scored = feats.withColumn("prediction", linear).withColumn("features_complete", F.col("prediction").isNotNull())
+        used = [F.col(name) for name in ("precipitation", "pressure", "humidity")]
+        complete = ~reduce(or_, map(is_nan_or_null, used))
+        scored = feats.withColumns({"prediction": linear_baseline(*used), "features_complete": complete})
     else:
         scored = rf.predict(rf.lenient_scoring_model(model), rf.with_features_complete(feats))
     scorer = (
@@ -183,7 +186,9 @@ def scored_requests(model: PipelineModel | None, requests: DataFrame, keep: tupl
         F.when(F.col("features_complete"), F.col("prediction"))
         .when(~is_nan_or_null(F.col("precipitation")), rain_baseline(F.col("precipitation")))
     )
-    return scored.select("request_id", *keep, scorer.alias("scorer"), round_half_even_2(value).alias("prediction"))
+    # Rounding names its input dozens of times, so that input is a column of its own and not a formula.
+    answered = scored.select("request_id", *keep, scorer.alias("scorer"), value.alias("prediction"))
+    return answered.withColumn("prediction", round_half_even_2(F.col("prediction")))
 
 
 def score_condition_requests(spark: SparkSession, base_dir: str) -> DataFrame:

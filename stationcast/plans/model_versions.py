@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from itertools import batched
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from stationcast.plans.observations import OBSERVATION_KEY, ingest_state, observ
 from stationcast.plans.requests import dedupe_requests
 from stationcast.tables import committed_folders, fresh_output_path, output_path, read_table, store_table
 
-NO_VERSION = "none"
+#: Forests that score in the same pass; the JVM no longer compiles the code for many more.
+VERSIONS_AT_ONCE = 12
 FOLDS = 3
 #: Trees and depths to choose from.
 SIZES = tuple((trees, depth) for trees in (10, 20) for depth in (5, 10))
@@ -37,19 +40,25 @@ def arrived_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_table(versions.join(arrivals, "file_path").join(used, "file_path", "left_semi"), "arrived-files")
 
 
-def model_as_of(spark: SparkSession, base_dir: str, files: DataFrame, instant: dt.datetime) -> str:
-    """The saved forest of the files that first arrived before ``instant``, fitted if there is none.
+def training_rows(spark: SparkSession, base_dir: str, files: DataFrame) -> DataFrame:
+    """The training side of all ``files``, assembled for the forest, with the time when each row's file first arrived."""
+    rows = observations(spark, base_dir).join(files.select("file_path", "first_received"), "file_path")
+    return rf.assembler().transform(rows.filter(split_side(OBSERVATION_KEY) == "train")).select("features", rf.LABEL, "first_received")
+
+
+def model_as_of(spark: SparkSession, base_dir: str, files: DataFrame, rows: DataFrame, instant: dt.datetime) -> str:
+    """The saved forest of the files that first arrived before ``instant``, fitted on their ``rows`` if there is none.
 
     A forest belongs to its training files and their content, so later files
     never touch it.
     """
-    before = files.filter(F.col("first_received") < F.lit(instant).cast("timestamp_ntz"))
+    arrived = F.col("first_received") < F.lit(instant).cast("timestamp_ntz")
+    before = files.filter(arrived)
     digest = before.agg(F.hex(F.bit_xor(F.xxhash64("file_path", "version")))).first()[0]
     root = output_path(spark, base_dir, "model-versions", f"{instant:%Y-%m-%d}-{digest}")
     if not committed_folders(spark, f"{root}/run-*/files"):
         run = fresh_output_path(spark, base_dir, "model-versions", f"{instant:%Y-%m-%d}-{digest}")
-        rows = observations(spark, base_dir).join(before.select("file_path"), "file_path", "left_semi")
-        rf.fit_forest(rows.filter(split_side(OBSERVATION_KEY) == "train")).write().save(f"{run}/model")
+        rf.fit_forest(rows.filter(arrived)).write().save(f"{run}/model")
         before.write.parquet(f"{run}/files")  # written last: a run that has it is complete
     return committed_folders(spark, f"{root}/run-*/files")[0].removesuffix("/files") + "/model"
 
@@ -61,6 +70,9 @@ def serve_requests_by_model_version(spark: SparkSession, base_dir: str) -> DataF
     file first arrived.  Versions are fitted when the first request needs them
     and kept for later runs.  Requests older than all versions get the linear
     formula's answer, or else the rain formula's.
+
+    All versions are fitted from one cache of the training rows, and one pass
+    over the requests answers those of up to ``VERSIONS_AT_ONCE`` versions.
     """
     files = arrived_files(spark, base_dir)
     arrived = files.select(start_of_month(F.col("first_received")).alias("month")).distinct()
@@ -69,19 +81,22 @@ def serve_requests_by_model_version(spark: SparkSession, base_dir: str) -> DataF
     for instant in instants:
         known = F.lit(instant).cast("timestamp_ntz")
         version = F.when(F.col("requested_at") >= known, known).otherwise(version)
-    root = fresh_output_path(spark, base_dir, "versioned-requests")
     asked = dedupe_requests(spark, base_dir).withColumn("model_at", version)
-    name = F.coalesce(F.col("model_at").cast("string"), F.lit(NO_VERSION))
-    asked.withColumn("model", name).write.partitionBy("model").parquet(f"{root}/requests")
-    asked = spark.read.schema(asked.withColumn("model", name).schema).parquet(f"{root}/requests")
+    used = {r.model_at for r in asked.select("model_at").distinct().collect()}
+    rows = training_rows(spark, base_dir, files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = {at: load_model(spark, model_as_of(spark, base_dir, files, rows, at)) for at in sorted(used - {None})}
+    finally:
+        rows.unpersist()
     answers = []
-    for row in asked.select("model", "model_at").distinct().collect():
-        model = None if row.model_at is None else load_model(spark, model_as_of(spark, base_dir, files, row.model_at))
-        answers.append(scored_requests(model, asked.filter(F.col("model") == row.model), keep=("model_at",)))
-    if not answers:
-        answers = [scored_requests(None, asked, keep=("model_at",))]
-    reduce(DataFrame.unionByName, answers).write.parquet(f"{root}/answers")
-    return spark.read.parquet(f"{root}/answers").select("request_id", "model_at", "scorer", "prediction")
+    for group in batched(models.items(), VERSIONS_AT_ONCE):
+        ours = asked.filter(F.col("model_at").between(*(F.lit(at).cast("timestamp_ntz") for at in (group[0][0], group[-1][0]))))
+        answers.append(scored_requests(rf.forest_by_version(dict(group), "model_at"), ours, keep=("model_at",)))
+    if None in used or not models:
+        answers.append(scored_requests(None, asked.filter("model_at IS NULL"), keep=("model_at",)))
+    path = fresh_output_path(spark, base_dir, "versioned-requests")
+    reduce(DataFrame.unionByName, answers).write.parquet(path)
+    return spark.read.parquet(path).select("request_id", "model_at", "scorer", "prediction")
 
 
 def backtest_forest_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

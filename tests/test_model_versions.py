@@ -69,6 +69,41 @@ def test_requests_meet_the_model_of_their_day(spark, service, monkeypatch):
     assert {i: a for i, a in answers(spark, base).items() if i in later} == later
 
 
+def test_versions_share_the_training_rows_and_the_pass_over_the_requests(spark, service, monkeypatch):
+    base, deliver = service
+    spark.createDataFrame(month_file("b", 100), LINES).write.mode("append").parquet(f"{base}/export_lines.parquet")
+    deliver(("a", dt.datetime(2025, 1, 15)), ("b", dt.datetime(2025, 3, 5)))
+    fit, score = model_versions.rf.fit_forest, model_versions.scored_requests
+    trained, forests, passes = [], [], []
+
+    def fitted(rows):
+        trained.append(rows)
+        forests.append(fit(rows))
+        return forests[-1]
+
+    def scored(model, requests, **kept):
+        passes.append(model is not None)
+        return score(model, requests, **kept)
+
+    monkeypatch.setattr(model_versions.rf, "fit_forest", fitted)
+    monkeypatch.setattr(model_versions, "scored_requests", scored)
+    found = answers(spark, base)
+    assert len(forests) == 2 and sum(passes) == 1
+    assert all("features" in rows.columns for rows in trained)
+
+    # Every request has the answer that the forest of its own version gives by itself.
+    requests = model_versions.dedupe_requests(spark, base)
+    alone = [{r.request_id: (r.scorer, r.prediction) for r in score(forest, requests).collect()} for forest in forests]
+    of_version = dict(zip((dt.datetime(2025, 2, 1), dt.datetime(2025, 4, 1)), alone))
+    assert {at for at, *_ in found.values()} == {None, *of_version}
+    assert all(tuple(answer) == of_version[at][i] for i, (at, *answer) in found.items() if at)
+    assert alone[0][2] != alone[1][2]
+
+    # More versions than one pass can answer take another pass.
+    monkeypatch.setattr(model_versions, "VERSIONS_AT_ONCE", 1)
+    assert answers(spark, base) == found and sum(passes) == 3 and len(forests) == 2
+
+
 def test_a_year_is_tested_on_earlier_years_only(spark, sf0001):
     rows = upsert_current_observations(spark, sf0001)
     years = {r.year: r["count"] for r in rows.groupBy(F.year("obs_time").alias("year")).count().collect()}
